@@ -153,14 +153,16 @@ def backfill_audit(fills: DataFrame) -> DataFrame:
         F.sum(F.when(named & sib, 0).otherwise(F.col("n_missing"))).alias("missing_sib"),
         F.sum(F.when(named & fin, 0).otherwise(F.col("n_missing"))).alias("missing_fin"),
     )
+    def stage_row(i, name, located, missing, filled):
+        return F.struct(F.lit(i).alias("i"), F.lit(name).alias("stage"),
+                        F.col(located).alias("located"), F.col(missing).alias("missing"),
+                        filled.cast("long").alias("filled"))
     stage = F.explode(F.array(
-        F.struct(F.lit(0).alias("i"), F.lit("raw").alias("stage"),
-                 F.col("located_sib").alias("located"), F.col("missing_raw").alias("missing"),
-                 F.lit(0).cast("long").alias("filled")),
-        F.struct(F.lit(1), F.lit("siblings"), F.col("located_sib"), F.col("missing_sib"),
-                 (F.col("missing_raw") - F.col("missing_sib")).cast("long")),
-        F.struct(F.lit(2), F.lit("gazetteer"), F.col("located_fin"), F.col("missing_fin"),
-                 (F.col("missing_sib") - F.col("missing_fin")).cast("long")),
+        stage_row(0, "raw", "located_sib", "missing_raw", F.lit(0)),
+        stage_row(1, "siblings", "located_sib", "missing_sib",
+                  F.col("missing_raw") - F.col("missing_sib")),
+        stage_row(2, "gazetteer", "located_fin", "missing_fin",
+                  F.col("missing_sib") - F.col("missing_fin")),
     )).alias("s")
     return totals.select(F.col("rows"), F.col("stores"), stage).select(
         F.col("s.stage").alias("stage"),
