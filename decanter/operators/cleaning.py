@@ -78,7 +78,10 @@ def rejected_lines(located: DataFrame) -> DataFrame:
     labelled = typed.withColumn("_reason", reason)
     # Valid and invalid lines sit in separate window partitions, so the
     # survivor rank is computed among valid lines only.
-    w = Window.partitionBy("invoice_id", F.col("_reason").isNull()).orderBy(*survivor_order())
+    # Lines equal on every cleaned column are ordered by their raw date text, so
+    # the line reported as the duplicate is always the same one.
+    w = Window.partitionBy("invoice_id", F.col("_reason").isNull()).orderBy(
+        *survivor_order(), F.col("_raw_date").asc_nulls_last())
     ranked = labelled.withColumn("_rn", F.row_number().over(w))
     out = ranked.where(F.col("_reason").isNotNull() | (F.col("_rn") > 1))
     return out.select(
