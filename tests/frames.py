@@ -27,7 +27,13 @@ def _norm(v):
         return v.date()
     if isinstance(v, dt.datetime):
         return v.date()
-    if hasattr(v, "item") and not isinstance(v, (list, dict, str, bytes)):
+    if isinstance(v, dict):
+        return {k: _norm(x) for k, x in v.items()}
+    if hasattr(v, "asDict"):
+        return {k: _norm(x) for k, x in v.asDict().items()}
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return v.item()
         except (ValueError, AttributeError):
@@ -43,7 +49,7 @@ def _rows(pdf: pd.DataFrame, cols):
 
 
 def _sort_key(row):
-    return tuple((0, "") if v is None else
+    return tuple((0, "") if v is None else (3, str(v)) if isinstance(v, (tuple, dict)) else
                  (1, round(v, 6)) if isinstance(v, float) else
                  (1, v) if isinstance(v, (int, bool)) else (2, str(v)) for v in row)
 
@@ -56,7 +62,7 @@ def _close(a, b, rtol, atol):
             return math.isclose(float(a), float(b), rel_tol=rtol, abs_tol=atol)
         except (TypeError, ValueError):
             return False
-    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+    if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, rtol, atol) for x, y in zip(a, b))
     if isinstance(a, dict) and isinstance(b, dict):
         return a.keys() == b.keys() and all(_close(a[k], b[k], rtol, atol) for k in a)
