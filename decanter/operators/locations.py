@@ -27,23 +27,32 @@ from decanter.operators.joins import join_bounded
 DEFAULT_STATE = "Plainsland"
 
 
-def store_location_stats(lines: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
-    """One row per store_name (the NULL name forms its own row).
+def store_combos(lines: DataFrame) -> DataFrame:
+    """Distinct (store, present location, address/city pair) combinations with row counts.
 
-    Columns: store_name, n_rows, n_missing (rows without a present location),
-    store_id (smallest non-NULL), sibling_location (smallest present location),
-    address and city (smallest pair with both non-NULL), address_key (the
-    gazetteer query text, only for named stores without a sibling location).
+    Hash aggregation with map-side combining keeps this small whatever the skew,
+    and combination tables of several extracts merge by re-aggregating their union.
     """
     has_pair = F.col("address").isNotNull() & F.col("city").isNotNull()
-    # First pass: distinct (store, location, address, city) combinations with
-    # row counts. Hash aggregation with map-side combining keeps it small.
-    combos = lines.groupBy(
+    return lines.groupBy(
         "store_name",
         F.when(is_present("store_location"), F.col("store_location")).alias("present_location"),
         F.when(has_pair, F.col("address")).alias("pair_address"),
         F.when(has_pair, F.col("city")).alias("pair_city"),
     ).agg(F.count(F.lit(1)).alias("n_rows"), F.min("store_id").alias("min_store_id"))
+
+
+def merge_combos(*combos: DataFrame) -> DataFrame:
+    """Combine combination tables of several extracts into one."""
+    union = combos[0]
+    for c in combos[1:]:
+        union = union.unionByName(c)
+    return (union.groupBy("store_name", "present_location", "pair_address", "pair_city")
+            .agg(F.sum("n_rows").alias("n_rows"), F.min("min_store_id").alias("min_store_id")))
+
+
+def stats_from_combos(combos: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
+    """Per-store statistics (see `store_location_stats`) from a combination table."""
     per_store = combos.groupBy("store_name").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum(F.when(F.col("present_location").isNull(), F.col("n_rows")).otherwise(F.lit(0)))
@@ -62,6 +71,17 @@ def store_location_stats(lines: DataFrame, state: str = DEFAULT_STATE) -> DataFr
         lookup.alias("address_key"))
 
 
+def store_location_stats(lines: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
+    """One row per store_name (the NULL name forms its own row).
+
+    Columns: store_name, n_rows, n_missing (rows without a present location),
+    store_id (smallest non-NULL), sibling_location (smallest present location),
+    address and city (smallest pair with both non-NULL), address_key (the
+    gazetteer query text, only for named stores without a sibling location).
+    """
+    return stats_from_combos(store_combos(lines), state)
+
+
 def gazetteer_points(gazetteer: DataFrame) -> DataFrame:
     """One answer per exact address_key: the smallest (lon, lat) with both present."""
     return (gazetteer.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
@@ -77,7 +97,11 @@ def store_fill_table(lines: DataFrame, gazetteer: DataFrame | None,
     Adds lon, lat and gazetteer_location for looked-up stores, and
     fill_location = sibling_location, else gazetteer_location.
     """
-    stats = store_location_stats(lines, state)
+    return fills_from_stats(store_location_stats(lines, state), gazetteer)
+
+
+def fills_from_stats(stats: DataFrame, gazetteer: DataFrame | None) -> DataFrame:
+    """Adds the gazetteer answer and fill_location to per-store statistics."""
     if gazetteer is None:
         return stats.select("*", F.lit(None).cast("double").alias("lon"),
                             F.lit(None).cast("double").alias("lat"),
