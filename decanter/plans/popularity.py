@@ -32,7 +32,9 @@ def popularity_report(spark: SparkSession, base: str, out_dir: str | None = None
     ranked = rankings.popularity_rankings(inputs.clean_sales(spark, base))
     if out_dir:
         ranked = ranked.persist()
-        tables = {f"top_{label}s": ranked.where(F.col("ranking") == label).drop("ranking")
+        names = {"vendor": "top_vendors", "item": "top_items", "store": "top_stores",
+                 "city": "top_cities"}
+        tables = {names[label]: ranked.where(F.col("ranking") == label).drop("ranking")
                   for label, _ in rankings.POPULARITY_RANKINGS}
         report_sink(tables, out_dir, {name: ["rank"] for name in tables})
     return ranked
