@@ -51,10 +51,28 @@ def survivor_order(columns=CLEAN_COLUMNS) -> list:
     return [F.col(c).asc_nulls_last() for c in columns]
 
 
+def hashed_keys(keys) -> list:
+    """Window partition keys led by their 64-bit hash.
+
+    Invoice line ids share long common prefixes, so sorting on the id alone gives
+    Spark's sorter a useless 8-byte prefix; leading with the hash lets the prefix
+    decide almost every comparison. Grouping is unchanged.
+    """
+    cols = [F.col(k) if isinstance(k, str) else k for k in keys]
+    return [F.xxhash64(*cols)] + cols
+
+
 def dedupe_by_key(df: DataFrame, keys, order_by) -> DataFrame:
-    """Keep the first row per key under a total order (``row_number() == 1``)."""
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    """Keep the first row per key under a total order.
+
+    Keys here are nearly unique (invoice line ids), so the filter is written as
+    ``rn - 1 == 0`` rather than ``rn == 1``: Spark then does not add a partial
+    per-key limit before the shuffle, which would cost a full extra sort of
+    every input partition and remove almost nothing.
+    """
+    w = Window.partitionBy(*hashed_keys(keys)).orderBy(*order_by)
+    return (df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") - 1 == 0)
+            .drop("_rn"))
 
 
 def clean_lines(located: DataFrame) -> DataFrame:
@@ -80,7 +98,7 @@ def rejected_lines(located: DataFrame) -> DataFrame:
     # survivor rank is computed among valid lines only.
     # Lines equal on every cleaned column are ordered by their raw date text, so
     # the line reported as the duplicate is always the same one.
-    w = Window.partitionBy("invoice_id", F.col("_reason").isNull()).orderBy(
+    w = Window.partitionBy(*hashed_keys(["invoice_id", F.col("_reason").isNull()])).orderBy(
         *survivor_order(), F.col("_raw_date").asc_nulls_last())
     ranked = labelled.withColumn("_rn", F.row_number().over(w))
     out = ranked.where(F.col("_reason").isNotNull() | (F.col("_rn") > 1))

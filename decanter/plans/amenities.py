@@ -54,17 +54,28 @@ def store_poi_pairs_haversine(spark: SparkSession, base: str) -> DataFrame:
     return spatial.radius_pairs(coords, _all_pois(spark, base), RADIUS_M, "haversine")
 
 
-def _focus_sales(spark: SparkSession, base: str) -> DataFrame:
-    return inputs.clean_sales(spark, base).where(
-        F.upper("county") == F.lit(inputs.FOCUS_COUNTY.upper()))
+def focus_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Clean sales of the focus county (county upper-cased), the columns the study uses.
 
+    Kept in memory (recomputable from lineage): both the store rates and the
+    list of selling stores read it.
+    """
+    sales = inputs.clean_sales(spark, base)
+    return (sales.where(F.upper("county") == F.lit(inputs.FOCUS_COUNTY.upper()))
+            .select("invoice_id", "sale_date", "store_name", "county", "sale_dollars",
+                    "bottles_sold", "volume_liters").persist())
 
-def store_poi_counts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Selected POIs within 2 km (Mercator) of each focus-county store, by tag combination."""
-    selling = _focus_sales(spark, base).select("store_name").distinct()
+
+def _poi_counts(spark: SparkSession, base: str, sales: DataFrame) -> DataFrame:
+    selling = sales.select("store_name").distinct()
     stores = stores_in_county(spark, base).join(selling, "store_name", "left_semi")
     pairs = spatial.radius_pairs(stores, select_county_pois(spark, base), RADIUS_M, "mercator")
-    counts = amenities.poi_counts(pairs)
+    return amenities.poi_counts(pairs)
+
+
+def store_poi_counts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Selected POIs within 2 km (Mercator) of each focus-county store, by tag combination."""
+    counts = _poi_counts(spark, base, focus_sales(spark, base))
     if out_dir:
         report_sink({"store_poi_counts": counts}, out_dir,
                     {"store_poi_counts": ["store_name", "amenity", "leisure", "shop"]})
@@ -84,19 +95,26 @@ def store_performance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def store_amenity_table(spark: SparkSession, base: str) -> DataFrame:
-    return amenities.store_amenity_table(store_performance(spark, base),
-                                         amenity_features(spark, base))
+    """Store rates beside amenity features; the focus-county sales are computed once."""
+    sales = focus_sales(spark, base)
+    performance = amenities.store_performance(
+        amenities.store_summary(sales, inputs.FOCUS_COUNTY))
+    features = amenities.amenity_features(_poi_counts(spark, base, sales))
+    return amenities.store_amenity_table(performance, features)
+
+
+def _pairs(spark: SparkSession, base: str) -> DataFrame:
+    # One row per store x feature x rate; read by the fences and by the filter.
+    return amenities.feature_rate_pairs(store_amenity_table(spark, base)).persist()
 
 
 def iqr_trimmed_stores(spark: SparkSession, base: str) -> DataFrame:
-    table = store_amenity_table(spark, base)
-    return amenities.iqr_trimmed(amenities.feature_rate_pairs(table))
+    return amenities.iqr_trimmed(_pairs(spark, base))
 
 
 def amenity_bucket_stats(spark: SparkSession, base: str) -> DataFrame:
-    table = store_amenity_table(spark, base)
-    return amenities.bucket_stats(amenities.feature_rate_pairs(table))
+    return amenities.bucket_stats(_pairs(spark, base))
 
 
 def amenity_effect_report(spark: SparkSession, base: str) -> DataFrame:
-    return amenities.amenity_effect(store_amenity_table(spark, base))
+    return amenities.bucket_stats(amenities.iqr_trimmed(_pairs(spark, base)))

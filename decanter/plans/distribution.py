@@ -21,8 +21,13 @@ def approx_price_percentiles(spark: SparkSession, base: str) -> DataFrame:
     return distribution.approx_percentiles(inputs.clean_sales(spark, base))
 
 
+def _measures(spark: SparkSession, base: str) -> DataFrame:
+    """The three measures of clean sales, kept for jobs that read them twice."""
+    return inputs.clean_sales(spark, base).select(*PRICE_MEASURES).persist()
+
+
 def price_density_histogram(spark: SparkSession, base: str) -> DataFrame:
-    return distribution.density_histogram(inputs.clean_sales(spark, base))
+    return distribution.density_histogram(_measures(spark, base))
 
 
 def histogram_peaks(spark: SparkSession, base: str) -> DataFrame:

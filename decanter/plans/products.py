@@ -27,11 +27,14 @@ def top_items_per_city(spark: SparkSession, base: str) -> DataFrame:
 
 
 def item_share_of_city(spark: SparkSession, base: str) -> DataFrame:
-    return products.item_share_of_city(city_item_totals(spark, base))
+    # The totals feed both the city sums and the rows, so they are kept once.
+    return products.item_share_of_city(city_item_totals(spark, base).persist())
 
 
 def city_mix_with_others(spark: SparkSession, base: str) -> DataFrame:
-    return products.city_mix_with_others(city_item_totals(spark, base), from_totals=True)
+    # Leading items, leading cities and the kept pairs all derive from the totals.
+    return products.city_mix_with_others(city_item_totals(spark, base).persist(),
+                                         from_totals=True)
 
 
 def product_trend_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

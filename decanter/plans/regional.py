@@ -45,7 +45,7 @@ def county_centroids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def county_metric_histogram(spark: SparkSession, base: str) -> DataFrame:
-    return regional.metric_histogram(county_metrics(spark, base))
+    return regional.metric_histogram(county_metrics(spark, base).persist())
 
 
 def county_yearly_sales_per_capita(spark: SparkSession, base: str) -> DataFrame:

@@ -44,20 +44,26 @@ def _tagged(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     return trends.tag_holidays(in_range.select("invoice_id", "sale_date", "sale_dollars"), calendar)
 
 
+def _trend_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Clean sales of the trend years, kept: the calendar and the tagging both read them."""
+    return (inputs.clean_sales(spark, base).where(year_range("sale_date", YEARS[0], YEARS[-1]))
+            .select("invoice_id", "sale_date", "sale_dollars").persist())
+
+
 def tag_holiday_sales(spark: SparkSession, base: str) -> DataFrame:
-    sales = inputs.clean_sales(spark, base)
+    sales = _trend_sales(spark, base)
     return _tagged(sales, _calendar(sales)).select("invoice_id", "sale_date", "sale_dollars",
                                                    "holiday")
 
 
 def holiday_sales(spark: SparkSession, base: str) -> DataFrame:
-    sales = inputs.clean_sales(spark, base)
+    sales = _trend_sales(spark, base)
     return trends.holiday_sales(_tagged(sales, _calendar(sales)))
 
 
 def holiday_sales_dense(spark: SparkSession, base: str) -> DataFrame:
-    sales = inputs.clean_sales(spark, base)
-    cal = _calendar(sales)
+    sales = _trend_sales(spark, base)
+    cal = _calendar(sales).persist()
     return trends.holiday_sales_dense(trends.holiday_sales(_tagged(sales, cal)), cal)
 
 
@@ -68,9 +74,7 @@ def sales_trend_report(spark: SparkSession, base: str, out_dir: str | None = Non
     With ``out_dir``, writes the month and quarter pivots and the holiday totals
     sorted by year, then holiday.
     """
-    sales = (inputs.clean_sales(spark, base)
-             .where(year_range("sale_date", YEARS[0], YEARS[-1]))
-             .select("invoice_id", "sale_date", "sale_dollars").persist())
+    sales = _trend_sales(spark, base)
     month = trends.monthly_sales(sales)
     quarter = trends.quarterly_sales(sales)
     hol = trends.holiday_sales(_tagged(sales, _calendar(sales)))

@@ -28,3 +28,9 @@ def test_year_filter_reaches_scan_and_prunes_columns(spark, small_dir):
     assert "FileScan parquet" in text
     scan_nodes = [line for line in text.splitlines() if "FileScan parquet" in line]
     assert all("county_id" not in line for line in scan_nodes)
+
+
+def test_survivor_choice_sorts_once(spark, small_dir):
+    plan = _plan(preparation.clean_invoice_lines(spark, small_dir))
+    assert "WindowGroupLimit" not in plan
+    assert "xxhash64(invoice_id" in plan
