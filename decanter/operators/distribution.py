@@ -158,3 +158,14 @@ def normality_from_moments(stats: DataFrame) -> DataFrame:
 def normality_test(df: DataFrame, measures: Sequence[str] = ("bottle_cost", "bottle_retail")
                    ) -> DataFrame:
     return normality_from_moments(measure_stats(df, measures))
+
+
+def count_histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
+    """Equal-width counts of one column's non-NULL values on [min, max].
+
+    Bins are [lo + i w, lo + (i+1) w) with the maximum in the last bin; when all
+    values are equal there is a single bin. Output: bin, lower, upper, n.
+    """
+    from decanter.operators.regional import metric_histogram
+    wide = df.select(F.lit("all").alias("county"), F.col(column).cast("double").alias(column))
+    return metric_histogram(wide, bins, [column]).drop("metric")

@@ -114,6 +114,19 @@ def forecast_with_holdout(spark: SparkSession, series: DataFrame, features: Sequ
                                    scored["r2"], float(pred))], schema)
 
 
+def linear_fit(df: DataFrame, features: Sequence[str], label: str) -> tuple[list[float], float]:
+    """Ordinary least squares with intercept on any number of features (MLlib normal equations).
+
+    Returns (weights, intercept); only these parameters come back to the driver.
+    """
+    from pyspark.ml.regression import LinearRegression
+    data = assemble_features(df.select(*features, F.col(label).cast("double").alias(label)),
+                             features)
+    model = LinearRegression(featuresCol="features", labelCol=label, solver="normal",
+                             regParam=0.0, fitIntercept=True, standardization=False).fit(data)
+    return [float(w) for w in model.coefficients.toArray()], float(model.intercept)
+
+
 def least_squares_2(df: DataFrame, f1: str, f2: str, label: str,
                     by: Sequence[str] = ()) -> DataFrame:
     """Ordinary least squares with intercept on two features, per group, in closed form.

@@ -277,3 +277,27 @@ def test_keyed_sample_ignores_partitioning(spark):
     n = a.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert abs(n - 2000) <= 4 * math.sqrt(0.09 * 20000) + 1
+
+
+def test_basic_operators(spark):
+    from decanter.operators import basic
+    df = spark.createDataFrame([(1, 5.0, "A", "2019-03-01"), (2, 0.0, None, "2020-03-01"),
+                                (3, None, "b", "2021-03-01")], "id int, v double, t string, d string"
+                               ).withColumn("sale_date", F.to_date("d"))
+    assert [r.id for r in basic.filter_positive(df, ["v"]).collect()] == [1]
+    assert [r.id for r in basic.filter_nulls(df, ["v", "t"], "missing").orderBy("id").collect()] == [2, 3]
+    assert [r.id for r in basic.filter_years(df, (2020, 2021)).orderBy("id").collect()] == [2, 3]
+    assert [r.id for r in basic.filter_values(df, "t", ["a"], ignore_case=True).collect()] == [1]
+    assert basic.fill_nulls(df, {"t": "None"}).where("t = 'None'").count() == 1
+    assert basic.project_columns(df, ["id", "v"], rename={"v": "value"}).columns == ["id", "value"]
+    assert [r.id for r in basic.sort_limit(df, ["id"], 2).collect()] == [1, 2]
+
+
+def test_count_histogram_and_linear_fit(spark):
+    df = spark.createDataFrame([(float(v),) for v in (0, 1, 2, 3, 10)], "x double")
+    h = distribution.count_histogram(df, "x", bins=10).orderBy("bin").collect()
+    assert len(h) == 10 and h[0]["n"] == 1 and h[-1]["n"] == 1 and sum(r["n"] for r in h) == 5
+    pts = spark.createDataFrame([(1.0, 1.0), (2.0, 1.0), (3.0, 4.0), (4.0, 2.0)], "a double, b double"
+                                ).withColumn("y", 2 * F.col("a") + 3 * F.col("b") + 1)
+    w, b = models.linear_fit(pts, ["a", "b"], "y")
+    assert [round(x, 6) for x in w] == [2.0, 3.0] and round(b, 6) == 1.0
