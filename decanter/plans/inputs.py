@@ -1,7 +1,19 @@
-"""Shared inputs of the jobs: the raw extract, located lines and clean sales."""
+"""Shared inputs of the jobs: the raw extract, located lines and clean sales.
+
+Clean sales are the input of most studies, and cleaning cannot be pruned to
+the columns a study needs (the line kept for an invoice id depends on every
+column). So within a session the cleaning runs once: its result is written as
+a Parquet table under the cluster's shared checkpoint folder
+(``spark.checkpoint.dir``), sorted by sale date inside each file, and every
+later study reads that table with column pruning and date-range skipping. The
+written table also cuts the lineage, so a lost executor does not re-run the
+cleaning. Without a shared folder the cleaning is simply part of each plan.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from decanter.operators import cleaning, locations
@@ -10,6 +22,9 @@ from decanter.sources.tables import read_invoice_lines, read_table
 STATE = "Plainsland"          # suffix of gazetteer query texts and census area names
 FOCUS_COUNTY = "Marlow"       # county of the store and amenity study
 
+# Written clean-sales tables of this process, by (application id, table folder).
+_CLEAN_TABLES: dict[tuple[str, str], str] = {}
+
 
 def raw_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_invoice_lines(spark, base)
@@ -29,5 +44,31 @@ def located_lines(spark: SparkSession, base: str) -> DataFrame:
         raw, locations.store_fill_table(raw, gazetteer(spark, base), STATE))
 
 
-def clean_sales(spark: SparkSession, base: str) -> DataFrame:
+def compute_clean_sales(spark: SparkSession, base: str) -> DataFrame:
+    """The cleaning plan itself: locate, type, validate, keep one row per invoice line."""
     return cleaning.clean_lines(located_lines(spark, base))
+
+
+def _shared_folder(spark: SparkSession) -> str | None:
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return folder.rstrip("/") if folder else None
+
+
+def clean_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Clean sales of the table folder ``base`` (written once per session when possible)."""
+    folder = _shared_folder(spark)
+    if folder is None:
+        return compute_clean_sales(spark, base)
+    key = (spark.sparkContext.applicationId, base.rstrip("/"))
+    path = _CLEAN_TABLES.get(key)
+    if path is None:
+        path = f"{folder}/clean-sales-{uuid.uuid4().hex}"
+        (compute_clean_sales(spark, base).sortWithinPartitions("sale_date")
+         .write.mode("errorifexists").parquet(path))
+        _CLEAN_TABLES[key] = path
+    return spark.read.parquet(path)
+
+
+def forget_clean_sales() -> None:
+    """Stop reusing written clean sales (for example after the raw tables changed)."""
+    _CLEAN_TABLES.clear()

@@ -57,7 +57,7 @@ def test_cleaning_drops_invalid_lines_and_keeps_one_per_invoice(spark):
 
 def test_cleaning_is_idempotent(spark, small_dir):
     from decanter.plans import inputs
-    once = inputs.clean_sales(spark, small_dir)
+    once = inputs.compute_clean_sales(spark, small_dir)
     relaid = once.select(*[F.col(c) if c != "sale_date" else
                            F.date_format("sale_date", "yyyy-MM-dd").alias(c)
                            for c in once.columns]).withColumns(

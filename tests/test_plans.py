@@ -22,15 +22,18 @@ def test_no_python_or_nested_loops(spark, small_dir, job):
         assert bad not in plan, bad
 
 
-def test_year_filter_reaches_scan_and_prunes_columns(spark, small_dir):
+def test_studies_read_only_their_columns_of_clean_sales(spark, small_dir):
     df = trends.monthly_sales(spark, small_dir)
     text = df._jdf.queryExecution().executedPlan().toString()
-    assert "FileScan parquet" in text
-    scan_nodes = [line for line in text.splitlines() if "FileScan parquet" in line]
-    assert all("county_id" not in line for line in scan_nodes)
+    scans = [line for line in text.splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 1
+    assert "sale_date" in scans[0] and "sale_dollars" in scans[0]
+    assert "vendor_name" not in scans[0] and "item_name" not in scans[0]
+    assert "PushedFilters: [IsNotNull(sale_date), GreaterThanOrEqual(sale_date" in scans[0]
 
 
 def test_survivor_choice_sorts_once(spark, small_dir):
-    plan = _plan(preparation.clean_invoice_lines(spark, small_dir))
+    from decanter.plans import inputs
+    plan = _plan(inputs.compute_clean_sales(spark, small_dir))
     assert "WindowGroupLimit" not in plan
     assert "xxhash64(invoice_id" in plan

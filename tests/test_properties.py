@@ -83,7 +83,7 @@ def _state_rows(df):
 def test_merge_equals_cleaning_everything_and_is_idempotent(spark, small_dir, tmp_path):
     raw = read_invoice_lines(spark, small_dir)
     gaz = read_table(spark, small_dir, "gazetteer")
-    whole = inputs.clean_sales(spark, small_dir)
+    whole = inputs.compute_clean_sales(spark, small_dir)
     # Split the extract by store parity so that fills and survivors cross the two parts.
     odd = F.coalesce(F.col("store_id") % 2 == 1, F.lit(False))
     table = str(tmp_path / "clean")
@@ -103,7 +103,7 @@ def test_late_location_reaches_earlier_lines(spark):
     late = raw_lines(spark, [{"invoice_id": "I3", "store_name": "S", "store_location": "POINT (1 1)"},
                              {"invoice_id": "I1", "store_name": "S", "store_location": "POINT (9 9)"}])
     state = incremental.build_state(first, gaz)
-    merged = incremental.merge_extract(state, late, gaz).state.clean
+    merged = incremental.merge_extract(state, late, gaz).state.clean.drop(incremental.FLAG)
     got = {r["invoice_id"]: r["store_location"] for r in merged.collect()}
     whole = cleaning.clean_lines(locations.locate_store_points(first.unionByName(late),
                                                                first.limit(0).select(
@@ -113,16 +113,23 @@ def test_late_location_reaches_earlier_lines(spark):
 
 
 def test_clean_sales_ignore_partitioning(spark, small_dir):
-    from decanter.plans import popularity
-    a = popularity.top_stores(spark, small_dir).collect()
+    from decanter.operators import rankings
+    a = rankings.top_stores(inputs.compute_clean_sales(spark, small_dir)).collect()
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        b = popularity.top_stores(spark, small_dir).collect()
+        b = rankings.top_stores(inputs.compute_clean_sales(spark, small_dir)).collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert [r[:4] for r in a] == [r[:4] for r in b]
 
 
+def test_written_clean_sales_equal_the_plan(spark, small_dir):
+    written = inputs.clean_sales(spark, small_dir)
+    planned = inputs.compute_clean_sales(spark, small_dir)
+    assert written.exceptAll(planned).count() == 0 and planned.exceptAll(written).count() == 0
+    assert inputs.clean_sales(spark, small_dir).inputFiles() == written.inputFiles()
+
+
 def test_typed_lines_keep_every_row(spark, odd_dir):
     raw = read_invoice_lines(spark, odd_dir)
     typed = cleaning.typed_lines(raw)
