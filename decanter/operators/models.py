@@ -7,8 +7,8 @@ model parameters and scores come back to the driver.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -47,14 +47,19 @@ def forest_importances(df: DataFrame, features: Sequence[str], label: str,
 def importances_by_group(spark: SparkSession, df: DataFrame, group: str, groups: Sequence,
                          features: Sequence[str], label: str, num_trees: int = FOREST_TREES,
                          seed: int = FOREST_SEED) -> DataFrame:
-    """One forest per group value (for example per year): (group, feature, importance)."""
-    rows = []
-    for g in groups:
+    """One forest per group value (for example per year): (group, feature, importance).
+
+    The forests are independent, so they are fitted as concurrent Spark jobs
+    from a few driver threads; each fit is itself distributed.
+    """
+    def fit(g):
         part = df.where(F.col(group) == F.lit(g))
         if part.limit(1).count() == 0:
-            continue
-        for f, v in zip(features, forest_importances(part, features, label, num_trees, seed)):
-            rows.append((g, f, v))
+            return []
+        imp = forest_importances(part, features, label, num_trees, seed)
+        return [(g, f, v) for f, v in zip(features, imp)]
+    with ThreadPoolExecutor(max_workers=max(1, min(len(groups), 4))) as pool:
+        rows = [r for part in pool.map(fit, list(groups)) for r in part]
     schema = T.StructType([T.StructField(group, T.IntegerType()),
                            T.StructField("feature", T.StringType()),
                            T.StructField("importance", T.DoubleType())])
@@ -100,11 +105,14 @@ def forecast_with_holdout(spark: SparkSession, series: DataFrame, features: Sequ
     data = data.persist()
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
-    model = forest(label, num_trees, seed).fit(train)
+    # The holdout model and the refit on all rows are independent fits.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        holdout_fit = pool.submit(forest(label, num_trees, seed).fit, train)
+        full_fit = pool.submit(forest(label, num_trees, seed).fit, data)
+        model, full = holdout_fit.result(), full_fit.result()
     scored = regression_metrics(model.transform(test), label).collect()[0]
     counts = data.agg(F.count(F.lit(1)).alias("n"),
                       F.count_if(F.col("split") == "test").alias("t")).collect()[0]
-    full = forest(label, num_trees, seed).fit(data)
     fut = spark.createDataFrame([tuple(float(future[f]) for f in features)],
                                 T.StructType([T.StructField(f, T.DoubleType()) for f in features]))
     pred = full.transform(assemble_features(fut, features)).collect()[0]["prediction"]
