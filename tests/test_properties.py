@@ -103,7 +103,7 @@ def test_late_location_reaches_earlier_lines(spark):
     late = raw_lines(spark, [{"invoice_id": "I3", "store_name": "S", "store_location": "POINT (1 1)"},
                              {"invoice_id": "I1", "store_name": "S", "store_location": "POINT (9 9)"}])
     state = incremental.build_state(first, gaz)
-    merged = incremental.merge_extract(state, late, gaz).state.clean.drop(incremental.FLAG)
+    merged = incremental.merge_extract(state, late, gaz).apply(state).clean.drop(incremental.FLAG)
     got = {r["invoice_id"]: r["store_location"] for r in merged.collect()}
     whole = cleaning.clean_lines(locations.locate_store_points(first.unionByName(late),
                                                                first.limit(0).select(
@@ -145,3 +145,24 @@ def test_clean_plus_rejected_is_everything(spark, odd_dir):
     rejected = cleaning.rejected_lines(located).count()
     assert clean + rejected == located.count()
     assert cleaning.clean_lines(located).select("invoice_id").distinct().count() == clean
+
+
+def test_merge_rewrites_only_touched_months(spark, tmp_path):
+    first = raw_lines(spark, [{"invoice_id": "A1", "sale_date": "01/15/2019"},
+                              {"invoice_id": "B1", "sale_date": "01/15/2020"}])
+    newer = raw_lines(spark, [{"invoice_id": "B2", "sale_date": "01/20/2020"},
+                              {"invoice_id": "B1", "sale_date": "01/15/2020", "pack": 6}])
+    table = str(tmp_path / "clean")
+    clean_table.initialize(spark, table, first, None)
+
+    def files(month):
+        return sorted(f for f in spark.read.parquet(f"{table}/lines").inputFiles()
+                      if f"sale_month={month}" in f)
+    before_2019, before_2020 = files(201901), files(202001)
+    clean_table.merge(spark, table, newer, None)
+    assert files(201901) == before_2019 and files(202001) != before_2020
+    got = {r["invoice_id"]: r["pack"] for r in clean_table.read_clean(spark, table).collect()}
+    assert got == {"A1": 12, "B1": 6, "B2": 12}
+    monthly = {(r["year"], r["month"]): r["lines"] for r in
+               clean_table.read_monthly(spark, table).collect()}
+    assert monthly == {(2019, 1): 1, (2020, 1): 2}
