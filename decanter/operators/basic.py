@@ -61,6 +61,11 @@ def filter_values(df: DataFrame, column: str, values, ignore_case: bool = False)
     return df.where(F.col(column).isin(values))
 
 
+def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Cast columns to the given types with ``try_cast``: unreadable values become NULL."""
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
+
+
 def fill_nulls(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Constant default per column for NULL values."""
     return df.na.fill(dict(defaults))

@@ -94,6 +94,19 @@ def modal_value(freq: DataFrame, column: str) -> DataFrame:
             .select(column, "n"))
 
 
+def sample_rows(df: DataFrame, fraction: float, seed: int = 42, key: str | None = None
+                ) -> DataFrame:
+    """Bernoulli sample without replacement.
+
+    With ``key`` the decision is a seeded hash of the key (independent of
+    partitioning and row order); without it Spark's seeded sampler is used,
+    which repeats only for the same partitioning.
+    """
+    if key is not None:
+        return keyed_sample(df, key, fraction, seed)
+    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
 def keyed_sample(df: DataFrame, key: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Bernoulli sample decided by a seeded hash of the key.
 

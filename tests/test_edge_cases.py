@@ -301,3 +301,23 @@ def test_count_histogram_and_linear_fit(spark):
                                 ).withColumn("y", 2 * F.col("a") + 3 * F.col("b") + 1)
     w, b = models.linear_fit(pts, ["a", "b"], "y")
     assert [round(x, 6) for x in w] == [2.0, 3.0] and round(b, 6) == 1.0
+
+
+def test_cast_columns_and_tsv(spark, tmp_path):
+    from decanter.operators import basic
+    from decanter.sources.tables import tsv_scan
+    path = tmp_path / "outcome.tsv"
+    # Made-up county counts.
+    path.write_text("county\tincidents\nAlpha\t26\n\nBeta\tn/a\n")
+    df = basic.cast_columns(tsv_scan(spark, str(path)), {"incidents": "double"})
+    assert sorted((r["county"], r["incidents"]) for r in df.collect()) == [("Alpha", 26.0),
+                                                                         ("Beta", None)]
+
+
+def test_sample_rows_with_and_without_key(spark):
+    from decanter.operators.profile import sample_rows
+    df = spark.range(10000).select(F.col("id").cast("string").alias("invoice_id"))
+    keyed = sample_rows(df, 0.1, key="invoice_id").count()
+    plain = sample_rows(df, 0.1).count()
+    bound = 4 * math.sqrt(0.09 * 10000) + 1
+    assert abs(keyed - 1000) <= bound and abs(plain - 1000) <= bound
