@@ -123,7 +123,11 @@ def apply_location_fill(lines: DataFrame, fills: DataFrame, fill_column: str = "
     Present locations never change, rows keep their columns in input order, and
     rows with a NULL store_name are never filled.
     """
-    fill = (fills.where(F.col("store_name").isNotNull() & F.col(fill_column).isNotNull())
+    # Only stores with missing rows need a fill value, which keeps the broadcast
+    # small; the row counts behind n_missing also keep the per-store aggregation
+    # a hash aggregation with map-side combining over the lines.
+    fill = (fills.where(F.col("store_name").isNotNull() & F.col(fill_column).isNotNull()
+                        & (F.col("n_missing") > 0))
             .select("store_name", F.col(fill_column).alias("_fill")))
     joined = join_bounded(lines, fill, "store_name", "left")
     loc = F.col(location_column)

@@ -37,3 +37,12 @@ def test_survivor_choice_sorts_once(spark, small_dir):
     plan = _plan(inputs.compute_clean_sales(spark, small_dir))
     assert "WindowGroupLimit" not in plan
     assert "xxhash64(invoice_id" in plan
+
+
+def test_store_fills_hash_aggregate_the_lines(spark, small_dir):
+    from decanter.plans import inputs
+    plan = _plan(inputs.located_lines(spark, small_dir))
+    lines = plan.splitlines()
+    # The aggregation that reads the lines combines map-side with a hash aggregate.
+    scan_aggs = [i for i, line in enumerate(lines) if "partial_count(1)" in line]
+    assert scan_aggs and all("HashAggregate" in lines[i] for i in scan_aggs)
