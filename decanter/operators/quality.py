@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from decanter.functions.dates import parse_date
+
 
 def name_changes(sales: DataFrame, id_col: str, name_col: str) -> DataFrame:
     """Numbers seen under more than one name, one row per (number, name).
@@ -24,3 +26,16 @@ def name_changes(sales: DataFrame, id_col: str, name_col: str) -> DataFrame:
     return (per_name.withColumn("n_names", n_names).where(F.col("n_names") > 1)
             .select(id_col, name_col, "n_names", "first_date", "last_date", "n_lines",
                     "total_bottles", "total_dollars"))
+
+
+def unlocated_lines_by_county(located: DataFrame) -> DataFrame:
+    """Lines still without a location after filling, per upper-cased county and sale year.
+
+    Shows where the table of geocoder answers needs entries. Counts every raw line
+    (repeats included); lines with an unreadable date fall in year NULL.
+    """
+    missing = located.where(F.col("store_location").isNull())
+    return (missing.groupBy(F.upper("county").alias("county"),
+                            F.year(parse_date("sale_date")).cast("int").alias("year"))
+            .agg(F.count(F.lit(1)).alias("n_lines"),
+                 F.countDistinct("store_name").alias("n_stores")))
