@@ -7,7 +7,10 @@ cluster's Spark configuration.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     # Adaptive execution re-plans at runtime from measured shuffle sizes:
@@ -36,16 +39,30 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The folder that all executors share (``spark.checkpoint.dir``).
 
-    Stateful jobs keep their progress and state tables below it, so that a lost
-    executor or a restarted job finds them again. The folder must be set by the
-    cluster (or by a test); the library never invents a machine-local one.
+    Jobs keep progress, state and intermediate tables below it, so that a lost
+    executor or a restarted job finds them again. Where the setting is missing, a
+    local session gets a new temporary folder; a cluster must name one.
     """
-    directory = spark.sparkContext.getCheckpointDir()
-    if not directory:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    directory = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not directory:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        directory = tempfile.mkdtemp(prefix="decanter-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(directory)
     return directory.rstrip("/")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and read it back.
+
+    This cuts the lineage without tying the rows to an executor, and Spark knows the
+    table's real size when it plans later joins.
+    """
+    path = f"{shared_work_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
