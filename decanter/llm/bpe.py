@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from decanter.llm import tokens
 
 #: Distinct words that a task remembers; the table starts anew when it is full.
-MAX_WORDS = 1 << 19
-TEXT_BYTES = 1 << 22
+MAX_WORDS = 1 << 17
+TEXT_BYTES = 1 << 20
 
 #: White space as Unicode defines it (without the ASCII separators 1C to 1F).
 _SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"

@@ -13,7 +13,7 @@ from decanter.llm import tokens
 
 BUCKETS = 1 << 18
 #: Most labelled texts that one model is fitted on.
-MAX_TRAINING_TEXTS = 8192
+MAX_TRAINING_TEXTS = 4096
 EPOCHS = 3
 #: Follow-the-regularised-leader: learning rate, its offset, and the L1 and L2 penalties.
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.5
@@ -44,24 +44,24 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_rows(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Weights (the last is the intercept) after ``EPOCHS`` passes of updates in row order.
+def _sparse(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of a text and their values: the count over the square root of all n-grams.
+    The last bucket is the intercept."""
+    index, count = np.unique(grams, return_counts=True)
+    values = np.append(count / np.sqrt(max(len(grams), 1)), 1)
+    return np.append(index, BUCKETS).astype(np.int32), values.astype(np.float32)
 
-    A row holds its n-grams' buckets; a bucket's value is its count over the square root
-    of the row's length.
-    """
+
+def fit_rows(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> np.ndarray:
+    """Weights after ``EPOCHS`` passes over sparse rows, updated in row order."""
     z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
 
     def weights(index):
         size = np.maximum(np.abs(z[index]) - L1, 0)
         return -np.sign(z[index]) * size / ((BETA + np.sqrt(n[index])) / ALPHA + L2)
 
-    sparse = []
-    for row in rows:
-        index, count = np.unique(row, return_counts=True)
-        sparse.append((np.append(index, BUCKETS), np.append(count / np.sqrt(max(len(row), 1)), 1)))
     for _ in range(EPOCHS):
-        for (index, value), label in zip(sparse, labels):
+        for (index, value), label in zip(rows, labels):
             weight = weights(index)
             gradient = (_sigmoid(weight @ value) - label) * value
             step = (np.sqrt(n[index] + gradient ** 2) - np.sqrt(n[index])) / ALPHA
@@ -76,7 +76,7 @@ def _fit_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels.append(np.asarray(batch.column(1), np.float64))
         for chunk in tokens.chunks(batch.column(0)):
             grams, bounds = _features(chunk)
-            rows.extend(grams[a:b].copy() for a, b in zip(bounds[:-1], bounds[1:]))
+            rows.extend(_sparse(grams[a:b]) for a, b in zip(bounds[:-1], bounds[1:]))
     weights = fit_rows(rows, np.concatenate(labels) if labels else np.zeros(0))
     yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()])], ["weights"])
 
