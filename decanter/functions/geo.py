@@ -36,9 +36,13 @@ def point_lat(c) -> Column:
 
 
 def format_point(lon, lat) -> Column:
-    """WKT ``POINT (lon lat)`` with each number in round-trip decimal form."""
-    return F.concat(F.lit("POINT ("), _col(lon).cast("string"), F.lit(" "),
-                    _col(lat).cast("string"), F.lit(")"))
+    """WKT ``POINT (lon lat)`` with each number in round-trip decimal form, without exponent."""
+    def number(value: Column) -> Column:
+        text = value.cast("string")
+        plain = F.regexp_replace(value.cast("decimal(38,28)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+        return F.when(text.contains("E"), plain).otherwise(text)
+
+    return F.concat(F.lit("POINT ("), number(_col(lon)), F.lit(" "), number(_col(lat)), F.lit(")"))
 
 
 def mercator_x(lon, radius: float = EARTH_RADIUS_MERCATOR) -> Column:
@@ -103,12 +107,17 @@ def strictly_inside_polygon(rings: Column, x: Column, y: Column) -> Column:
     Inside the outer ring and not on it, and for every hole neither inside nor on it.
     """
     outer = F.element_at(rings, 1)
-    holes = F.slice(rings, 2, 1 << 20)
+    holes = F.slice(rings, 2, F.greatest(F.size(rings), F.lit(0)))
     in_outer = inside_ring(outer, x, y) & ~on_ring(outer, x, y)
     clear_of_holes = F.forall(holes, lambda h: ~inside_ring(h, x, y) & ~on_ring(h, x, y))
     return F.coalesce(in_outer & clear_of_holes, F.lit(False))
 
 
+def on_polygon_border(rings: Column, x: Column, y: Column) -> Column:
+    """On the outer ring of a polygon or on the ring of one of its holes."""
+    return F.coalesce(F.exists(rings, lambda ring: on_ring(ring, x, y)), F.lit(False))
+
+
 def ring_bbox(rings: Column):
     """Bounding box (min lon, max lon, min lat, max lat) of a polygon's outer ring."""
     outer = F.element_at(rings, 1)

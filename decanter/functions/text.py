@@ -41,7 +41,7 @@ def title_case(c) -> Column:
     parts = F.split(F.initcap(c), "'")
     return F.array_join(
         F.transform(parts, lambda p, i: F.when(i == 0, p).otherwise(
-            F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 20)))), "'")
+            F.concat(F.upper(F.substring(p, 1, 1)), F.substr(p, F.lit(2))))), "'")
 
 
 def address_key(address, city, suffix: str) -> Column:

@@ -3,7 +3,6 @@ vandalism regression."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -28,17 +27,16 @@ def county_activity_by_year(typed: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("volume_gallons"), F.lit(0.0)).alias("total_gallons")))
 
 
-def ewma(df: DataFrame, keys: Sequence[str], order: str, cols: dict, span: float = 3.0,
-         tolerance: float = 1e-17) -> DataFrame:
+def ewma(df: DataFrame, keys: Sequence[str], order: str, cols: dict,
+         span: float = 3.0) -> DataFrame:
     """Adjusted exponentially weighted mean of each column along ``order`` within ``keys``.
 
     y[t] = sum(r^i x[t-i]) / sum(r^i) with r = 1 - 2 / (span + 1), i counting rows.
-    The window frame stops where r^i drops below ``tolerance`` (57 rows at span
-    3), so each value folds a bounded list. ``cols`` maps input -> output name.
+    Each value folds its series from the start, so series should be short (years or
+    months of a group). ``cols`` maps input -> output name.
     """
     r = 1 - 2 / (span + 1)
-    frame = max(1, int(math.ceil(math.log(tolerance) / math.log(r)))) if r > 0 else 1
-    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(-(frame - 1), 0)
+    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     out = {}
     for src, name in cols.items():
         xs = F.collect_list(F.col(src).cast("double")).over(w)

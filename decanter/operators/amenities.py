@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from decanter.functions.dates import tenure_years
 from decanter.functions.numeric import bucketize, ratio
-from decanter.operators.joins import join_bounded, join_fixed
+from decanter.operators.joins import join_lookup, join_fixed
 
 FEATURES = ("bars", "restaurants", "stadiums", "supermarkets")
 RATES = ("transactions_per_year", "dollars_per_year", "liters_per_year",
@@ -75,7 +75,7 @@ def store_performance(summary: DataFrame) -> DataFrame:
 
 def store_amenity_table(performance: DataFrame, features: DataFrame) -> DataFrame:
     """Every store's rates beside its amenity features, 0 where it has none."""
-    joined = join_bounded(performance, features, "store_name", "left")
+    joined = join_lookup(performance, features, "store_name", "left")
     return joined.select("store_name", *RATES,
                          *[F.coalesce(F.col(f), F.lit(0)).cast("long").alias(f) for f in FEATURES])
 

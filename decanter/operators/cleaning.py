@@ -93,15 +93,12 @@ def rejected_lines(located: DataFrame) -> DataFrame:
     """
     typed = located.select(F.col("sale_date").alias("_raw_date"), *_cleaned_columns(located))
     reason = _reject_reason()
-    labelled = typed.withColumn("_reason", reason)
-    # Valid and invalid lines sit in separate window partitions, so the
-    # survivor rank is computed among valid lines only.
-    # Lines equal on every cleaned column are ordered by their raw date text, so
-    # the line reported as the duplicate is always the same one.
-    w = Window.partitionBy(*hashed_keys(["invoice_id", F.col("_reason").isNull()])).orderBy(
+    invalid = typed.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    # Only valid lines are ranked. Those equal on every cleaned column are ordered by their
+    # raw date text, so the line reported as the duplicate is always the same one.
+    w = Window.partitionBy(*hashed_keys(["invoice_id"])).orderBy(
         *survivor_order(), F.col("_raw_date").asc_nulls_last())
-    ranked = labelled.withColumn("_rn", F.row_number().over(w))
-    out = ranked.where(F.col("_reason").isNotNull() | (F.col("_rn") > 1))
-    return out.select(
-        "invoice_id", F.col("_raw_date").alias("sale_date"), "store_id", "store_name",
-        F.coalesce(F.col("_reason"), F.lit("duplicate")).alias("reason"))
+    duplicates = (typed.where(reason.isNull()).withColumn("_rn", F.row_number().over(w))
+                  .where(F.col("_rn") > 1).drop("_rn").withColumn("reason", F.lit("duplicate")))
+    return invalid.unionByName(duplicates).select(
+        "invoice_id", F.col("_raw_date").alias("sale_date"), "store_id", "store_name", "reason")

@@ -30,6 +30,11 @@ def long_values(df: DataFrame, measures: Sequence[str]) -> DataFrame:
             .select("_v.measure", "_v.value").where(F.col("value").isNotNull()))
 
 
+def _nulls(probs: Sequence[float]):
+    """What stands for the percentiles of no values."""
+    return F.array(*[F.lit(None).cast("double")] * len(probs))
+
+
 def percentiles(df: DataFrame, measures: Sequence[str] = PRICE_MEASURES,
                 probs: Sequence[float] = PROBS) -> DataFrame:
     """Exact, linearly interpolated percentiles: (measure, prob, value)."""
@@ -39,7 +44,7 @@ def percentiles(df: DataFrame, measures: Sequence[str] = PRICE_MEASURES,
     per = row.select(F.explode(F.array(*items)).alias("_m"))
     prob_arr = F.array(*[F.lit(float(p)) for p in probs])
     return per.select(F.col("_m.measure").alias("measure"),
-                      F.posexplode(F.arrays_zip(prob_arr.alias("prob"), F.col("_m.q").alias("value"))
+                      F.posexplode(F.arrays_zip(prob_arr.alias("prob"), F.coalesce(F.col("_m.q"), _nulls(probs)).alias("value"))
                                    ).alias("_i", "_z")) \
         .select("measure", F.col("_z.prob").alias("prob"), F.col("_z.value").alias("value"))
 
@@ -53,7 +58,7 @@ def approx_percentiles(df: DataFrame, measures: Sequence[str] = PRICE_MEASURES,
     items = [F.struct(F.lit(m).alias("measure"), F.col(m).alias("q")) for m in measures]
     per = row.select(F.explode(F.array(*items)).alias("_m"))
     return per.select(F.col("_m.measure").alias("measure"),
-                      F.explode(F.arrays_zip(arr.alias("prob"), F.col("_m.q").alias("value")))
+                      F.explode(F.arrays_zip(arr.alias("prob"), F.coalesce(F.col("_m.q"), _nulls(probs)).alias("value")))
                       .alias("_z")) \
         .select("measure", F.col("_z.prob").alias("prob"), F.col("_z.value").alias("value"))
 

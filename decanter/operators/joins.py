@@ -1,30 +1,21 @@
-"""Joins to derived dimension tables whose size is measured before broadcasting."""
+"""Joins to derived dimension tables."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) that is shipped to every executor. Above it the join
-# falls back to a shuffle join, where adaptive execution splits skewed partitions.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+from decanter.session import stored
 
 
-def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "left",
-                 max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` to a derived table ``small``, broadcasting it only if it is small.
+def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join ``big`` to a derived table ``small`` that is usually much smaller.
 
-    ``small`` is persisted (recomputable from lineage if an executor is lost) and
-    counted; at or under ``max_rows`` rows it is broadcast, so the large side is
-    never shuffled and a hot key on it costs nothing extra. Above the bound the
-    join is a regular shuffle join.
+    ``small`` is stored in the shared folder first, so Spark knows its size in bytes: it is
+    broadcast if it fits the session's threshold, and otherwise joined by a shuffle whose
+    skewed partitions adaptive execution splits.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    n = small.count()
-    if n <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    return big.join(stored(small, "lookup"), on, how)
 
 
 def join_fixed(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from decanter.functions.geo import format_point
 from decanter.functions.text import address_key, is_present
-from decanter.operators.joins import join_bounded
+from decanter.operators.joins import join_lookup
 
 DEFAULT_STATE = "Plainsland"
 
@@ -129,7 +129,7 @@ def apply_location_fill(lines: DataFrame, fills: DataFrame, fill_column: str = "
     fill = (fills.where(F.col("store_name").isNotNull() & F.col(fill_column).isNotNull()
                         & (F.col("n_missing") > 0))
             .select("store_name", F.col(fill_column).alias("_fill")))
-    joined = join_bounded(lines, fill, "store_name", "left")
+    joined = join_lookup(lines, fill, "store_name", "left")
     loc = F.col(location_column)
     new_loc = F.when(is_present(loc), loc).otherwise(F.col("_fill"))
     return joined.select(*[new_loc.alias(c) if c == location_column else F.col(c)
@@ -162,6 +162,21 @@ def store_directory(fills: DataFrame) -> DataFrame:
                     F.col("n_rows").cast("long").alias("n_lines")))
 
 
+def fill_sources(fills: DataFrame) -> DataFrame:
+    """Per named store, which step located it and how many of its lines each step filled."""
+    own = F.col("n_rows") - F.col("n_missing")
+    missing, none = F.col("n_missing"), F.lit(0)
+    sibling = F.when(F.col("sibling_location").isNotNull(), missing).otherwise(none)
+    looked_up = F.when(F.col("sibling_location").isNull() & F.col("fill_location").isNotNull(), missing).otherwise(none)
+    return fills.where(F.col("store_name").isNotNull()).select(
+        "store_name",
+        F.when(sibling > 0, "siblings").when(own > 0, "own").when(looked_up > 0, "gazetteer")
+        .otherwise("none").alias("located_by"),
+        F.col("n_rows").cast("long").alias("n_lines"), own.cast("long").alias("own_lines"),
+        sibling.cast("long").alias("sibling_lines"), looked_up.cast("long").alias("gazetteer_lines"),
+        (missing - sibling - looked_up).cast("long").alias("missing_lines"))
+
+
 def backfill_audit(fills: DataFrame) -> DataFrame:
     """Rows, stores, located and unlocated stores, missing and filled rows per stage.
 

@@ -81,7 +81,7 @@ def city_mix_with_others(sales_or_totals: DataFrame, n_items: int = 10, n_cities
                   .select("city"))
     kept = join_fixed(join_fixed(totals, top_items, "item_name", "left_semi"),
                       top_cities, "city", "left_semi")
-    ranked = top_n_per_group(kept, ["city"], "item_name", "total_bottles", n=1 << 30)
+    ranked = top_n_per_group(kept, ["city"], "item_name", "total_bottles", n=None)
     labelled = ranked.select(
         "city",
         F.when(F.col("rank") <= n, F.col("item_name")).otherwise(F.lit("Others")).alias("item_name"),

@@ -95,10 +95,12 @@ def popularity_rankings(sales: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_n_per_group(df: DataFrame, group_keys, item_key: str, measure: str,
-                    n: int = 5) -> DataFrame:
-    """The n largest rows per group by measure, ties to the smaller item; adds ``rank``."""
+                    n: int | None = 5) -> DataFrame:
+    """The n largest rows per group by measure (all, if n is None), ties to the smaller item;
+    adds ``rank``."""
     w = Window.partitionBy(*group_keys).orderBy(F.desc(measure), F.asc(item_key))
-    return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    ranked = df.withColumn("rank", F.row_number().over(w))
+    return ranked if n is None else ranked.where(F.col("rank") <= n)
 
 
 def share_of_group(df: DataFrame, group_keys, measure: str) -> DataFrame:

@@ -7,23 +7,22 @@ a Parquet table under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), sorted by sale date inside each file, and every
 later study reads that table with column pruning and date-range skipping. The
 written table also cuts the lineage, so a lost executor does not re-run the
-cleaning. Without a shared folder the cleaning is simply part of each plan.
+cleaning. The table is used as long as the raw files stay the same.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from decanter.operators import cleaning, locations
-from decanter.sources.tables import read_invoice_lines, read_table
+from decanter.session import stored
+from decanter.sources.tables import read_invoice_lines, read_table, table_path
 
 STATE = "Plainsland"          # suffix of gazetteer query texts and census area names
 FOCUS_COUNTY = "Marlow"       # county of the store and amenity study
 
-# Written clean-sales tables of this process, by (application id, table folder).
-_CLEAN_TABLES: dict[tuple[str, str], str] = {}
+# Written clean-sales tables of this process, by application id and state of the raw files.
+_CLEAN_TABLES: dict[tuple, DataFrame] = {}
 
 
 def raw_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -49,26 +48,22 @@ def compute_clean_sales(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.clean_lines(located_lines(spark, base))
 
 
-def _shared_folder(spark: SparkSession) -> str | None:
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    return folder.rstrip("/") if folder else None
+def _input_state(spark: SparkSession, base: str) -> tuple:
+    """Names, sizes and modification times of the files that clean sales come from."""
+    state = []
+    for name in ("invoice_lines", "gazetteer"):
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            state.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(state))
 
 
 def clean_sales(spark: SparkSession, base: str) -> DataFrame:
-    """Clean sales of the table folder ``base`` (written once per session when possible)."""
-    folder = _shared_folder(spark)
-    if folder is None:
-        return compute_clean_sales(spark, base)
-    key = (spark.sparkContext.applicationId, base.rstrip("/"))
-    path = _CLEAN_TABLES.get(key)
-    if path is None:
-        path = f"{folder}/clean-sales-{uuid.uuid4().hex}"
-        (compute_clean_sales(spark, base).sortWithinPartitions("sale_date")
-         .write.mode("errorifexists").parquet(path))
-        _CLEAN_TABLES[key] = path
-    return spark.read.parquet(path)
-
-
-def forget_clean_sales() -> None:
-    """Stop reusing written clean sales (for example after the raw tables changed)."""
-    _CLEAN_TABLES.clear()
+    """Clean sales of the table folder ``base``, written once for each state of its files."""
+    key = (spark.sparkContext.applicationId, _input_state(spark, base))
+    if key not in _CLEAN_TABLES:
+        _CLEAN_TABLES[key] = stored(
+            compute_clean_sales(spark, base).sortWithinPartitions("sale_date"), "clean-sales")
+    return _CLEAN_TABLES[key]

@@ -6,13 +6,15 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from decanter.sources.tables import CSV_QUOTING
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
                 partition_by: Sequence[str] | None = None) -> str:
     """Write a DataFrame as a table folder (Parquet by default) and return the path."""
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.option("header", True).options(**CSV_QUOTING)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -23,7 +25,7 @@ def csv_sink(df: DataFrame, path: str, partitions: int | None = None) -> str:
     """Overwrite ``path`` with headed CSV part files, optionally repartitioned first."""
     if partitions:
         df = df.repartition(partitions)
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").option("header", True).options(**CSV_QUOTING).csv(path)
     return path
 
 

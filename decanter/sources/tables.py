@@ -38,6 +38,17 @@ RAW_SCHEMA = T.StructType([
     T.StructField("volume_liters", T.DoubleType()),
     T.StructField("volume_gallons", T.DoubleType()),
 ])
+#: Quotes inside quoted fields are doubled; fields may hold line breaks and keep their spaces.
+CSV_QUOTING = {"quote": '"', "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+
+#: Column titles of the published export, in the order of the raw columns.
+PUBLISHED_TITLES = (
+    "Invoice/Item Number", "Date", "Store Number", "Store Name", "Address", "City", "Zip Code", "Store Location",
+    "County Number", "County", "Category", "Category Name", "Vendor Number", "Vendor Name", "Item Number",
+    "Item Description", "Pack", "Bottle Volume (ml)", "State Bottle Cost", "State Bottle Retail", "Bottles Sold",
+    "Sale (Dollars)", "Volume Sold (Liters)", "Volume Sold (Gallons)")
+
 RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields]
 
 # Clean sales drop the county number and gallons and carry a typed date.
@@ -78,18 +89,20 @@ def read_invoice_lines(spark: SparkSession, base: str, name: str = "invoice_line
 
 
 def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType,
-                   date_format: str | None = None, sep: str = ",") -> DataFrame:
+                   date_format: str | None = None, sep: str = ",",
+                   titles: dict[str, str] | None = None) -> DataFrame:
     """Read headed CSV (file, folder or glob) with a declared schema.
 
     Fields are read as text and cast with ``try_cast`` so unreadable values
     become NULL; integers written as ``12.0`` are read through a double first so
-    they survive. Columns bind by name, so any column order in the file works.
+    they survive. Columns bind by name, so any column order in the file works;
+    ``titles`` gives the name in the file where it differs from the schema's.
     """
     text = (spark.read.option("header", True).option("sep", sep)
-            .option("mode", "PERMISSIVE").csv(path))
+            .option("mode", "PERMISSIVE").options(**CSV_QUOTING).csv(path))
     cols = []
     for field in schema.fields:
-        c = F.col(f"`{field.name}`")
+        c = F.col(f"`{(titles or {}).get(field.name, field.name)}`")
         if isinstance(field.dataType, T.DateType):
             from decanter.functions.dates import parse_date
             value = (F.try_to_date(c, date_format) if date_format else parse_date(c))
@@ -103,9 +116,14 @@ def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType,
     return text.select(*cols)
 
 
+def published_csv_scan(spark: SparkSession, path: str) -> DataFrame:
+    """The raw extract from the sales export as it is published, under its own column titles."""
+    return csv_scan_typed(spark, path, RAW_SCHEMA, titles=dict(zip(RAW_COLUMNS, PUBLISHED_TITLES)))
+
+
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read headed CSV and infer column types (an extra pass over the file)."""
-    return spark.read.csv(path, header=True, inferSchema=True)
+    return spark.read.options(**CSV_QUOTING).csv(path, header=True, inferSchema=True)
 
 
 def tsv_scan(spark: SparkSession, path: str) -> DataFrame:

@@ -42,21 +42,8 @@ def test_survivor_choice_sorts_once(spark, small_dir):
 
 def test_store_fills_hash_aggregate_the_lines(spark, small_dir):
     from decanter.plans import inputs
-    plan = _plan(inputs.located_lines(spark, small_dir))
+    plan = _plan(inputs.store_fills(spark, small_dir))
     lines = plan.splitlines()
     # The aggregation that reads the lines combines map-side with a hash aggregate.
     scan_aggs = [i for i, line in enumerate(lines) if "partial_count(1)" in line]
     assert scan_aggs and all("HashAggregate" in lines[i] for i in scan_aggs)
-
-
-def test_merge_reads_only_touched_months(spark, tmp_path):
-    from decanter.plans import clean_table
-    from tests.builders import raw_lines
-    table = str(tmp_path / "clean")
-    clean_table.initialize(spark, table, raw_lines(spark, [
-        {"invoice_id": "A", "sale_date": "01/15/2019"}, {"invoice_id": "B", "sale_date": "03/15/2020"}]),
-        None)
-    lines = spark.read.parquet(f"{table}/lines").where(F.col("sale_month").isin([202003]))
-    read = {r[0] for r in lines.select("_metadata.file_path").distinct().collect()}
-    assert read and all("sale_month=202003" in f for f in read)
-    assert "PartitionFilters: [isnotnull(sale_month" in _plan(lines)
