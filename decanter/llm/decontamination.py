@@ -16,8 +16,9 @@ SEEDS = ((0, 1, 2, 3, 4), (0, 1, 3, 4, 7), (0, 2, 3, 6, 7), (0, 1, 4, 6, 7))
 SPAN = 8
 #: Words compared around a hit, and the part of them that must be equal.
 WINDOW, SIMILARITY = 20, 0.8
-#: Benchmark words that are broadcast at once; a larger benchmark takes several scans.
-MAX_BROADCAST_WORDS = 1_000_000
+#: Seeds of the benchmark that are broadcast at once, each with ``WINDOW`` word hashes: about
+#: 200 MB. A larger benchmark takes several scans.
+MAX_BROADCAST_SEEDS = 800_000
 
 
 def _words(text: Column) -> Column:
@@ -43,28 +44,30 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
     passage gives many hits. Case and punctuation don't count. Null and empty texts have no
     hits. Items of fewer than ``SPAN`` words are too short to tell from chance and have none.
     """
-    items = stored(benchmark.select(F.col(item_column).alias("item"),
-                                    _words(F.col(item_text_column)).alias("item_words"))
-                   .filter(F.size("item_words") >= SPAN).distinct(), "benchmark-items")
-    total = items.agg(F.sum(F.size("item_words"))).first()[0] or 0
+    items = (benchmark.select(F.col(item_column).alias("item"), _words(F.col(item_text_column)).alias("item_words"))
+             .filter(F.size("item_words") >= SPAN).distinct())
+    length = F.size("item_words")
+    width = F.least(length, F.lit(WINDOW))
+    begin = F.greatest(F.lit(0), F.least(F.col("item_at") - F.floor((width - SPAN) / 2).cast("int"), length - width))
+    seeds = stored(_seeded(items, "item_words", "item_at").select(
+        "seed", "item", "item_at", begin.alias("begin"),
+        F.transform(F.slice("item_words", begin + 1, width), lambda word: F.xxhash64(word)).alias("window")),
+        "benchmark-seeds")
     texts = docs.select(F.struct("*").alias("row"), _words(F.col(text_column)).alias("words"))
-    slices = -(-total // MAX_BROADCAST_WORDS) or 1
+    slices = -(-seeds.count() // MAX_BROADCAST_SEEDS) or 1
     found = None
     for number in range(slices):
-        part = items.filter(F.pmod(F.xxhash64("item_words"), F.lit(slices)) == number)
-        seeds = _seeded(part, "item_words", "item_at").select("seed", "item_at", "item", "item_words")
-        hits = _seeded(texts, "words", "at").join(F.broadcast(seeds), "seed")
+        part = seeds.filter(F.pmod(F.xxhash64("seed", "item", "item_at"), F.lit(slices)) == number)
+        hits = _seeded(texts, "words", "at").join(F.broadcast(part), "seed")
         found = hits if found is None else found.union(hits)
 
-    length = F.size("item_words")
-    width = F.least(length, F.lit(WINDOW))
-    begin = F.greatest(F.lit(0), F.least(F.col("item_at") - F.floor((width - SPAN) / 2).cast("int"), length - width))
     shift = F.col("at") - F.col("item_at")
-    equal = F.aggregate(F.sequence(begin, begin + width - 1), F.lit(0), lambda n, k: n + F.when(
-        F.get("words", k + shift) == F.get("item_words", k), 1).otherwise(0))
+    size = F.size("window")
+    equal = F.aggregate(F.sequence(F.lit(0), size - 1), F.lit(0), lambda n, k: n + F.when(
+        F.xxhash64(F.get("words", k + F.col("begin") + shift)) == F.get("window", k), 1).otherwise(0))
     # A generated column keeps the comparison out of the join's condition, which otherwise
     # copies a text's words for each of its positions.
-    return (found.select("row", "item", shift.alias("position"), F.explode(F.array(equal / width)).alias("similarity"))
+    return (found.select("row", "item", shift.alias("position"), F.explode(F.array(equal / size)).alias("similarity"))
             .filter(F.col("similarity") >= SIMILARITY))
 
 
