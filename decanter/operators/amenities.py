@@ -1,4 +1,8 @@
-"""Store performance against nearby amenities: POI counts, features, rates, trimming, buckets."""
+"""Store performance against nearby amenities: POI counts, features, rates, trimming, buckets.
+
+Where an operator takes ``by``, these columns lead its rows and each of their values is
+studied separately.
+"""
 
 from __future__ import annotations
 
@@ -25,18 +29,18 @@ BUCKETS = {
 TAGS = ("amenity", "leisure", "shop")
 
 
-def poi_counts(pairs: DataFrame) -> DataFrame:
+def poi_counts(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """POIs per (store_name, amenity, leisure, shop); an absent tag reads 'None'."""
-    filled = pairs.select("store_name", "poi_id",
+    filled = pairs.select(*by, "store_name", "poi_id",
                           *[F.coalesce(F.col(t), F.lit("None")).alias(t) for t in TAGS])
-    return (filled.groupBy("store_name", *TAGS)
+    return (filled.groupBy(*by, "store_name", *TAGS)
             .agg(F.countDistinct("poi_id").cast("long").alias("count")))
 
 
-def amenity_features(counts: DataFrame) -> DataFrame:
+def amenity_features(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per store: restaurants, bars, stadium rows and supermarkets from the POI counts."""
     c = F.col("count")
-    return counts.groupBy("store_name").agg(
+    return counts.groupBy(*by, "store_name").agg(
         F.sum(F.when(F.col("amenity").isin("restaurant", "cafe"), c).otherwise(0)).cast("long")
         .alias("restaurants"),
         F.sum(F.when(F.col("amenity").isin("bar", "pub"), c).otherwise(0)).cast("long").alias("bars"),
@@ -44,7 +48,7 @@ def amenity_features(counts: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("shop") != "None", c).otherwise(0)).cast("long").alias("supermarkets"))
 
 
-def store_summary(sales: DataFrame, county: str | None = None) -> DataFrame:
+def store_summary(sales: DataFrame, county: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Per store name: transactions, dollars, bottles, litres, first and last sale date.
 
     With ``county`` (upper case), only lines whose upper-cased county matches.
@@ -52,7 +56,7 @@ def store_summary(sales: DataFrame, county: str | None = None) -> DataFrame:
     df = sales.where(F.col("store_name").isNotNull())
     if county is not None:
         df = df.where(F.upper("county") == F.lit(county.upper()))
-    return df.groupBy("store_name").agg(
+    return df.groupBy(*by, "store_name").agg(
         F.count("invoice_id").alias("n_transactions"),
         F.sum("sale_dollars").alias("total_dollars"),
         F.sum("bottles_sold").cast("long").alias("total_bottles"),
@@ -60,12 +64,12 @@ def store_summary(sales: DataFrame, county: str | None = None) -> DataFrame:
         F.min("sale_date").alias("first_date"), F.max("sale_date").alias("last_date"))
 
 
-def store_performance(summary: DataFrame) -> DataFrame:
+def store_performance(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rates per year of tenure and per transaction, for stores open at least half a year."""
     t = tenure_years("first_date", "last_date")
     df = summary.withColumn("tenure_years", t).where(F.col("tenure_years") > 0)
     return df.select(
-        "store_name", "tenure_years",
+        *by, "store_name", "tenure_years",
         ratio("n_transactions", "tenure_years").alias("transactions_per_year"),
         ratio("total_dollars", "tenure_years").alias("dollars_per_year"),
         ratio("total_liters", "tenure_years").alias("liters_per_year"),
@@ -73,45 +77,45 @@ def store_performance(summary: DataFrame) -> DataFrame:
         ratio("total_liters", "n_transactions").alias("liters_per_transaction"))
 
 
-def store_amenity_table(performance: DataFrame, features: DataFrame) -> DataFrame:
+def store_amenity_table(performance: DataFrame, features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every store's rates beside its amenity features, 0 where it has none."""
-    joined = join_lookup(performance, features, "store_name", "left")
-    return joined.select("store_name", *RATES,
+    joined = join_lookup(performance, features, [*by, "store_name"], "left")
+    return joined.select(*by, "store_name", *RATES,
                          *[F.coalesce(F.col(f), F.lit(0)).cast("long").alias(f) for f in FEATURES])
 
 
 def feature_rate_pairs(table: DataFrame, features: Sequence[str] = FEATURES,
-                       rates: Sequence[str] = RATES) -> DataFrame:
+                       rates: Sequence[str] = RATES, by: Sequence[str] = ()) -> DataFrame:
     """Long form: one row per store, feature and rate with x (feature) and y (rate)."""
     items = [F.struct(F.lit(f).alias("feature"), F.lit(r).alias("metric"),
                       F.col(f).cast("double").alias("x"), F.col(r).cast("double").alias("y"))
              for f in features for r in rates]
-    return (table.select("store_name", F.explode(F.array(*items)).alias("_p"))
-            .select("_p.feature", "_p.metric", "store_name", "_p.x", "_p.y"))
+    return (table.select(*by, "store_name", F.explode(F.array(*items)).alias("_p"))
+            .select(*by, "_p.feature", "_p.metric", "store_name", "_p.x", "_p.y"))
 
 
-def iqr_trimmed(pairs: DataFrame, factor: float = 1.5) -> DataFrame:
+def iqr_trimmed(pairs: DataFrame, factor: float = 1.5, by: Sequence[str] = ()) -> DataFrame:
     """Rows inside the Tukey fences of both x and y, per (feature, metric).
 
     Quartiles are exact and interpolated. x's fences are widened to cover [0, 1].
-    The fences (one row per pair of a fixed list) are broadcast back.
+    The fences (one row per pair of a fixed list, and group) are broadcast back.
     """
     q = F.array(F.lit(0.25), F.lit(0.75))
-    fences = pairs.groupBy("feature", "metric").agg(
+    fences = pairs.groupBy(*by, "feature", "metric").agg(
         F.percentile(F.col("x"), q).alias("qx"), F.percentile(F.col("y"), q).alias("qy"))
     iqr_x = F.col("qx")[1] - F.col("qx")[0]
     iqr_y = F.col("qy")[1] - F.col("qy")[0]
     fences = fences.select(
-        "feature", "metric",
+        *by, "feature", "metric",
         F.least(F.col("qx")[0] - factor * iqr_x, F.lit(0.0)).alias("x_lo"),
         F.greatest(F.col("qx")[1] + factor * iqr_x, F.lit(1.0)).alias("x_hi"),
         (F.col("qy")[0] - factor * iqr_y).alias("y_lo"),
         (F.col("qy")[1] + factor * iqr_y).alias("y_hi"))
     joined = join_fixed(pairs.where(F.col("x").isNotNull() & F.col("y").isNotNull()), fences,
-                        ["feature", "metric"])
+                        [*by, "feature", "metric"])
     kept = joined.where(F.col("x").between(F.col("x_lo"), F.col("x_hi"))
                         & F.col("y").between(F.col("y_lo"), F.col("y_hi")))
-    return kept.select("feature", "metric", "store_name", "x", "y")
+    return kept.select(*by, "feature", "metric", "store_name", "x", "y")
 
 
 def _bucket_column(buckets=BUCKETS):
@@ -123,26 +127,26 @@ def _bucket_column(buckets=BUCKETS):
     return expr
 
 
-def bucket_grid(spark_df: DataFrame, buckets=BUCKETS, rates: Sequence[str] = RATES) -> DataFrame:
-    """Every (feature, metric, bucket) label combination, built from the parameter table."""
+def bucket_grid(groups: DataFrame, buckets=BUCKETS, rates: Sequence[str] = RATES) -> DataFrame:
+    """Every (feature, metric, bucket) label combination for each row of ``groups``."""
     items = [F.struct(F.lit(f).alias("feature"), F.lit(r).alias("metric"), F.lit(lab).alias("bucket"),
                       F.lit(i).alias("bucket_order"))
              for f, (_, labels) in buckets.items() for r in rates for i, lab in enumerate(labels)]
-    return (spark_df.sparkSession.range(1).select(F.explode(F.array(*items)).alias("_g"))
-            .select("_g.*"))
+    return (groups.select("*", F.explode(F.array(*items)).alias("_g"))
+            .select(*groups.columns, "_g.*"))
+
 
+def bucket_stats(pairs: DataFrame, buckets=BUCKETS, rates: Sequence[str] = RATES,
+                 groups: DataFrame | None = None) -> DataFrame:
+    """n, mean and sample stddev of y per (feature, metric, bucket of x); empty buckets kept.
 
-def bucket_stats(pairs: DataFrame, buckets=BUCKETS, rates: Sequence[str] = RATES) -> DataFrame:
-    """n, mean and sample stddev of y per (feature, metric, bucket of x); empty buckets kept."""
+    With ``groups``, a table of distinct keys, separately for each of them.
+    """
+    by = groups.columns if groups is not None else []
     labelled = pairs.withColumn("bucket", _bucket_column(buckets)).where(F.col("bucket").isNotNull())
-    stats = labelled.groupBy("feature", "metric", "bucket").agg(
+    stats = labelled.groupBy(*by, "feature", "metric", "bucket").agg(
         F.count("y").alias("n"), F.avg("y").alias("mean"), F.stddev_samp("y").alias("stddev"))
-    grid = bucket_grid(pairs, buckets, rates)
-    return (grid.join(stats, ["feature", "metric", "bucket"], "left")
-            .select("feature", "metric", "bucket",
+    grid = bucket_grid(groups if by else pairs.sparkSession.range(1).select(), buckets, rates)
+    return (grid.join(stats, [*by, "feature", "metric", "bucket"], "left")
+            .select(*by, "feature", "metric", "bucket",
                     F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean", "stddev"))
-
-
-def amenity_effect(table: DataFrame, buckets=BUCKETS) -> DataFrame:
-    """Bucket statistics of each rate over the stores kept by IQR trimming of each pair."""
-    return bucket_stats(iqr_trimmed(feature_rate_pairs(table)), buckets)

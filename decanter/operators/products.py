@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from decanter.functions.dates import in_years
+from decanter.functions.numeric import ratio
 from decanter.functions.text import canonicalize_label
 from decanter.operators.joins import join_fixed
 from decanter.operators.rankings import entity_totals, top_n_per_group
@@ -102,6 +103,31 @@ def entity_totals_from(totals: DataFrame, key: str) -> DataFrame:
             .agg(F.sum("total_bottles").alias("total_bottles")))
 
 
-__all__ = ["item_monthly_trend", "pack_monthly_trend", "city_item_totals",
+def category_price_trends(sales: DataFrame) -> DataFrame:
+    """Per category and year: bottles, mean shelf price and cost weighted by bottles, and markup.
+
+    ``price_ratio`` is the price change of the items sold both this year and the one before,
+    at this year's bottles. Lines are totalled by item and year first; all else reads these totals.
+    """
+    bottles = F.col("bottles_sold")
+    items = sales.dropna(subset=["category_name", "item_id", "bottle_cost", "bottle_retail"]).groupBy(
+        "category_name", "item_id", F.year("sale_date").alias("year")).agg(
+        F.sum(bottles).alias("bottles"), F.sum(bottles * F.col("bottle_retail")).alias("retail"),
+        F.sum(bottles * F.col("bottle_cost")).alias("cost"))
+    before = F.lag(F.struct("year", ratio("retail", "bottles").alias("price"))).over(
+        Window.partitionBy("category_name", "item_id").orderBy("year"))
+    items = items.withColumn("before", before).withColumn(
+        "old_price", F.when(F.col("before.year") == F.col("year") - 1, F.col("before.price")))
+    totals = items.groupBy("category_name", "year").agg(
+        F.sum("bottles").cast("long").alias("total_bottles"), F.sum("retail").alias("retail"),
+        F.sum("cost").alias("cost"), F.sum(F.when(F.col("old_price").isNotNull(), F.col("retail"))).alias("new"),
+        F.sum(F.col("bottles") * F.col("old_price")).alias("old"))
+    return totals.select(
+        "category_name", "year", "total_bottles", ratio("retail", "total_bottles").alias("mean_retail"),
+        ratio("cost", "total_bottles").alias("mean_cost"), ratio("retail", "cost").alias("markup"),
+        ratio("new", "old").alias("price_ratio"))
+
+
+__all__ = ["category_price_trends", "item_monthly_trend", "pack_monthly_trend", "city_item_totals",
            "top_items_per_city", "item_share_of_city", "city_mix_with_others",
            "entity_totals", "entity_totals_from"]

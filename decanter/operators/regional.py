@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from decanter.functions.geo import ring_area_centroid
 from decanter.functions.numeric import ratio
+from decanter.operators.spatial import locate_on_map
+from decanter.session import stored
 
 COUNTY_METRICS = ("n_stores", "sales_per_store_musd", "liters_per_person", "yearly_sales_musd")
 PERIOD_START, PERIOD_END = "2014-01-01", "2023-12-31"
@@ -52,6 +54,38 @@ def county_summary(sales: DataFrame, n_years: int = PERIOD_YEARS, start: str = P
                       (F.col("total_liters") / n_years).alias("liters_per_year"))
 
 
+def category_preferences(sales: DataFrame) -> DataFrame:
+    """Each category's share of a county's litres, and that share over the whole state's.
+
+    Only the totals by county and category are read more than once.
+    """
+    liters = F.col("total_liters")
+    totals = stored(sales.dropna(subset=["county", "category_name", "volume_liters"])
+                    .groupBy(F.upper("county").alias("county"), "category_name")
+                    .agg(F.sum("volume_liters").alias("total_liters")), "category-liters")
+    state = totals.agg(F.sum(liters)).first()[0]
+    shares = totals.join(totals.groupBy("county").agg(F.sum(liters).alias("of_county")), "county").join(
+        totals.groupBy("category_name").agg(F.sum(liters).alias("of_category")), "category_name")
+    share, state_share = 100 * ratio(liters, "of_county"), 100 * ratio("of_category", F.lit(state))
+    return shares.select("county", "category_name", "total_liters", share.alias("share_pct"),
+                         state_share.alias("state_share_pct"), ratio(share, state_share).alias("preference"))
+
+
+def location_verdicts(points: DataFrame, sales: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Store points against the county map and the county that most of a store's lines name.
+
+    ``verdict`` is the first that applies: 'no_point', 'outside_state', 'other_county', 'ok'.
+    """
+    lines = sales.where("county IS NOT NULL").groupBy("store_name", F.upper("county").alias("name")).count()
+    named = lines.groupBy("store_name").agg(F.min_by("name", F.struct(-F.col("count"), "name")).alias("invoice_county"))
+    located = locate_on_map(points, boundaries.withColumn("county", F.upper("county")), "county")
+    verdict = (F.when(F.col("lon").isNull() | F.col("lat").isNull(), "no_point")
+               .when(F.col("map_county").isNull(), "outside_state")
+               .when(F.col("invoice_county") != F.col("map_county"), "other_county").otherwise("ok"))
+    return (located.withColumnRenamed("map_region", "map_county").join(named, "store_name", "left")
+            .select("store_name", "lon", "lat", "invoice_county", "map_county", verdict.alias("verdict")))
+
+
 def approx_county_store_counts(sales: DataFrame, rsd: float = 0.01, start: str = PERIOD_START,
                                end: str = PERIOD_END) -> DataFrame:
     """Per county: HyperLogLog++ estimate of distinct store names, in bounded memory."""

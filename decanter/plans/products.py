@@ -37,6 +37,10 @@ def city_mix_with_others(spark: SparkSession, base: str) -> DataFrame:
                                          from_totals=True)
 
 
+def category_price_trends(spark: SparkSession, base: str) -> DataFrame:
+    return products.category_price_trends(inputs.clean_sales(spark, base))
+
+
 def product_trend_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Item and pack trends as one table (series, year, month, label, total_bottles).
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from decanter.operators import regional, spatial
 from decanter.plans import inputs
+from decanter.plans.amenities import parse_store_coordinates
 from decanter.sources.sinks import report_sink
 from decanter.sources.tables import read_table
 
@@ -23,6 +24,27 @@ def county_summary(spark: SparkSession, base: str) -> DataFrame:
     return regional.county_summary(inputs.clean_sales(spark, base))
 
 
+def county_category_preferences(spark: SparkSession, base: str) -> DataFrame:
+    return regional.category_preferences(inputs.clean_sales(spark, base))
+
+
+def store_location_check(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Whether each store's point is inside the state, and in the county that its invoices name.
+
+    With ``out_dir``, writes the map table: the points inside the state of stores that sold
+    something in the period of the county study.
+    """
+    sales = inputs.clean_sales(spark, base)
+    checked = regional.location_verdicts(parse_store_coordinates(spark, base).select("store_name", "lon", "lat"),
+                                         sales, read_table(spark, base, "county_boundaries"))
+    if out_dir:
+        inside = checked.where(F.col("verdict").isin("ok", "other_county"))
+        selling = sales.where(regional.in_period()).select("store_name")
+        report_sink({"store_map": inside.join(selling, "store_name", "left_semi")}, out_dir,
+                    {"store_map": ["store_name"]})
+    return checked
+
+
 def approx_county_store_counts(spark: SparkSession, base: str) -> DataFrame:
     return regional.approx_county_store_counts(inputs.clean_sales(spark, base))
 
@@ -55,7 +77,7 @@ def county_yearly_sales_per_capita(spark: SparkSession, base: str) -> DataFrame:
 
 def county_market_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """County metrics; with ``out_dir`` also the top-five lists, the map table of every
-    boundary county and one located point per store name of the period."""
+    boundary county and one point inside the state per store name of the period."""
     sales = inputs.clean_sales(spark, base)
     metrics = regional.county_metrics(regional.county_summary(sales), _population(spark, base))
     if out_dir:
@@ -65,11 +87,12 @@ def county_market_report(spark: SparkSession, base: str, out_dir: str | None = N
         store_points = spatial.parse_coordinates(
             period.groupBy("store_name").agg(F.min("store_location").alias("store_location"))
             .where(F.col("store_name").isNotNull()))
+        inside = spatial.locate_on_map(store_points, boundaries, "county").where("map_region IS NOT NULL")
         report_sink({
             "top_counties": regional.top_counties_by_metric(metrics),
             "county_map": regional.choropleth_table(boundaries, metrics),
             "county_centroids": regional.county_centroids(boundaries),
-            "store_points": store_points,
+            "store_points": inside.drop("map_region"),
         }, out_dir, {"top_counties": ["metric", "rank"], "county_map": ["county"],
                      "county_centroids": ["county"], "store_points": ["store_name"]})
     return metrics

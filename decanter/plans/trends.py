@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from decanter.functions.dates import quarter_of_month, year_range
 from decanter.operators import models, trends
 from decanter.plans import inputs
+from decanter.session import stored
 from decanter.sources.sinks import report_sink
 
 YEARS = list(range(trends.TREND_FIRST_YEAR, trends.TREND_LAST_YEAR + 1))
@@ -41,40 +42,40 @@ def holiday_calendar(spark: SparkSession, base: str) -> DataFrame:
 
 def _tagged(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     in_range = sales.where(year_range("sale_date", YEARS[0], YEARS[-1]))
-    return trends.tag_holidays(in_range.select("invoice_id", "sale_date", "sale_dollars"), calendar)
+    return trends.tag_holidays(in_range, calendar)
 
 
-def _trend_sales(spark: SparkSession, base: str) -> DataFrame:
-    """Clean sales of the trend years, kept: the calendar and the tagging both read them."""
-    return (inputs.clean_sales(spark, base).where(year_range("sale_date", YEARS[0], YEARS[-1]))
-            .select("invoice_id", "sale_date", "sale_dollars").persist())
+def _daily_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Dollars of each day of the trend years, stored: at most 366 rows a year."""
+    return stored(inputs.clean_sales(spark, base).where(year_range("sale_date", YEARS[0], YEARS[-1]))
+                  .groupBy("sale_date").agg(F.sum("sale_dollars").alias("sale_dollars")), "daily-sales")
 
 
 def tag_holiday_sales(spark: SparkSession, base: str) -> DataFrame:
-    sales = _trend_sales(spark, base)
+    sales = inputs.clean_sales(spark, base).select("invoice_id", "sale_date", "sale_dollars")
     return _tagged(sales, _calendar(sales)).select("invoice_id", "sale_date", "sale_dollars",
                                                    "holiday")
 
 
 def holiday_sales(spark: SparkSession, base: str) -> DataFrame:
-    sales = _trend_sales(spark, base)
+    sales = _daily_sales(spark, base)
     return trends.holiday_sales(_tagged(sales, _calendar(sales)))
 
 
 def holiday_sales_dense(spark: SparkSession, base: str) -> DataFrame:
-    sales = _trend_sales(spark, base)
-    cal = _calendar(sales).persist()
+    sales = _daily_sales(spark, base)
+    cal = _calendar(sales)
     return trends.holiday_sales_dense(trends.holiday_sales(_tagged(sales, cal)), cal)
 
 
 def sales_trend_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Monthly, quarterly and holiday totals as one table (kind, year, period, total_dollars).
 
-    The year slice of clean sales is persisted and shared by the three views.
+    All three views add up the totals by day, so sales are read once.
     With ``out_dir``, writes the month and quarter pivots and the holiday totals
     sorted by year, then holiday.
     """
-    sales = _trend_sales(spark, base)
+    sales = _daily_sales(spark, base)
     month = trends.monthly_sales(sales)
     quarter = trends.quarterly_sales(sales)
     hol = trends.holiday_sales(_tagged(sales, _calendar(sales)))
