@@ -18,6 +18,7 @@ from decanter.functions.numeric import equal_width_bin
 from decanter.operators.joins import join_fixed
 from decanter.operators.profile import PRICE_MEASURES
 from decanter.operators.regional import metric_histogram
+from decanter.session import stored
 
 PROBS = (0.25, 0.5, 0.75, 0.99)
 
@@ -30,6 +31,11 @@ def long_values(df: DataFrame, measures: Sequence[str]) -> DataFrame:
             .select("_v.measure", "_v.value").where(F.col("value").isNotNull()))
 
 
+def value_counts(df: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """How often each non-NULL value of each measure occurs: (measure, value, n)."""
+    return long_values(df, measures).groupBy("measure", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
 def _nulls(probs: Sequence[float]):
     """What stands for the percentiles of no values."""
     return F.array(*[F.lit(None).cast("double")] * len(probs))
@@ -86,15 +92,16 @@ def density_histogram(df: DataFrame, measures: Sequence[str] = PRICE_MEASURES, b
 
     Bins are [i w, (i+1) w) with the last also holding cap; values outside [0, cap]
     are left out of the total as well. Output: measure, bin, lower, upper, n, density.
-    The per-measure caps (one row per measure) are broadcast to the value scan.
+    The rows are read once, for the number of each distinct value; those numbers are
+    stored, and give both the bins and, unless a table of (measure, cap) is given, the caps.
     """
+    distinct = stored(value_counts(df, measures), "value-counts")
     if caps is None:
-        caps = percentiles(df, measures, [cap_prob]).select("measure", F.col("value").alias("cap"))
+        caps = distinct.groupBy("measure").agg(F.percentile("value", F.lit(float(cap_prob)), F.col("n")).alias("cap"))
     caps = caps.where(F.col("cap") > 0)
-    values = join_fixed(long_values(df, measures), caps, "measure")
-    binned = values.select("measure", equal_width_bin("value", 0.0, F.col("cap"), bins).alias("bin"))
-    counts = (binned.where(F.col("bin").isNotNull()).groupBy("measure", "bin")
-              .agg(F.count(F.lit(1)).alias("n")))
+    values = join_fixed(distinct, caps, "measure")
+    binned = values.select("measure", "n", equal_width_bin("value", 0.0, F.col("cap"), bins).alias("bin"))
+    counts = binned.where(F.col("bin").isNotNull()).groupBy("measure", "bin").agg(F.sum("n").alias("n"))
     grid = caps.select("measure", "cap", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     full = grid.join(counts, ["measure", "bin"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
     width = F.col("cap") / F.lit(float(bins))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from decanter.operators import distribution, profile
 from decanter.operators.profile import PRICE_MEASURES
 from decanter.plans import inputs
+from decanter.session import stored
 from decanter.sources.sinks import report_sink
 
 NORMAL_MEASURES = ("bottle_cost", "bottle_retail")
@@ -21,13 +22,8 @@ def approx_price_percentiles(spark: SparkSession, base: str) -> DataFrame:
     return distribution.approx_percentiles(inputs.clean_sales(spark, base))
 
 
-def _measures(spark: SparkSession, base: str) -> DataFrame:
-    """The three measures of clean sales, kept for jobs that read them twice."""
-    return inputs.clean_sales(spark, base).select(*PRICE_MEASURES).persist()
-
-
 def price_density_histogram(spark: SparkSession, base: str) -> DataFrame:
-    return distribution.density_histogram(_measures(spark, base))
+    return distribution.density_histogram(inputs.clean_sales(spark, base))
 
 
 def histogram_peaks(spark: SparkSession, base: str) -> DataFrame:
@@ -46,16 +42,15 @@ def normality_test(spark: SparkSession, base: str) -> DataFrame:
 def distribution_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """One row per measure: summary, quartiles, p99, histogram peak and normality test.
 
-    The measure columns are read once into a persisted slice; every statistic
-    comes from one aggregation over it. With ``out_dir``, histogram bins, normal
+    Stored clean sales are aggregated three times: for the quartiles, for the moments
+    and for the histogram, each reading only the measures' columns. With ``out_dir``, histogram bins, normal
     curves and pack frequencies (with the frequent-pack filter and modal pack)
     are written as named result tables.
     """
-    sales = inputs.clean_sales(spark, base).select(*PRICE_MEASURES, "pack").persist()
+    sales = inputs.clean_sales(spark, base)
     quart = profile.describe_quartiles(sales, PRICE_MEASURES)
     stats = distribution.measure_stats(sales, PRICE_MEASURES)
-    hist = distribution.density_histogram(
-        sales, PRICE_MEASURES, caps=stats.select("measure", "cap"))
+    hist = distribution.density_histogram(sales, PRICE_MEASURES)
     peaks = distribution.histogram_peaks(hist)
     norm = distribution.normality_from_moments(
         stats.where(F.col("measure").isin(*NORMAL_MEASURES)))
@@ -65,7 +60,7 @@ def distribution_report(spark: SparkSession, base: str, out_dir: str | None = No
               .select("measure", F.col("n").cast("long").alias("n"), "mean", "stddev", "p25",
                       "p50", "p75", "p99", "peak_mid", "peak_density", "k2", "p_value"))
     if out_dir:
-        freq = profile.frequency_table(sales, "pack").persist()
+        freq = stored(profile.frequency_table(sales, "pack"), "pack-frequency")
         frequent = profile.frequent_values(freq, "pack")
         report_sink({
             "histogram_bins": hist,
