@@ -133,7 +133,8 @@ def read_definition(tokenizer_file: str | None = None) -> str:
 
 def encoded_documents(docs: DataFrame, definition: str) -> DataFrame:
     """Length and digest of each document's ids, and digest of the text decoded from them."""
-    encoded = docs.select("doc_id", encode(F.col("text"), definition).alias("ids"))
+    # A generated column keeps the ids from being computed anew for the decoder.
+    encoded = docs.select("doc_id", F.explode(F.array(encode(F.col("text"), definition))).alias("ids"))
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
