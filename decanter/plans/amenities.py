@@ -45,14 +45,14 @@ def _all_pois(spark: SparkSession, base: str) -> DataFrame:
         "poi_id", "amenity", "leisure", "shop", "vertices")
 
 
-def store_poi_pairs(spark: SparkSession, base: str) -> DataFrame:
+def store_poi_pairs(spark: SparkSession, base: str, radius_m: float = RADIUS_M) -> DataFrame:
     coords = parse_store_coordinates(spark, base)
-    return spatial.radius_pairs(coords, _all_pois(spark, base), RADIUS_M, "mercator")
+    return spatial.radius_pairs(coords, _all_pois(spark, base), radius_m, "mercator")
 
 
-def store_poi_pairs_haversine(spark: SparkSession, base: str) -> DataFrame:
+def store_poi_pairs_haversine(spark: SparkSession, base: str, radius_m: float = RADIUS_M) -> DataFrame:
     coords = parse_store_coordinates(spark, base)
-    return spatial.radius_pairs(coords, _all_pois(spark, base), RADIUS_M, "haversine")
+    return spatial.radius_pairs(coords, _all_pois(spark, base), radius_m, "haversine")
 
 
 def store_summary(spark: SparkSession, base: str, county: str = inputs.FOCUS_COUNTY) -> DataFrame:

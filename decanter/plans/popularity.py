@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from decanter.operators import rankings
 from decanter.plans import inputs
+from decanter.session import stored
 from decanter.sources.sinks import report_sink
 
 
@@ -31,7 +32,7 @@ def popularity_report(spark: SparkSession, base: str, out_dir: str | None = None
     named result table sorted by rank."""
     ranked = rankings.popularity_rankings(inputs.clean_sales(spark, base))
     if out_dir:
-        ranked = ranked.persist()
+        ranked = stored(ranked, "rankings")
         names = {"vendor": "top_vendors", "item": "top_items", "store": "top_stores",
                  "city": "top_cities"}
         tables = {names[label]: ranked.where(F.col("ranking") == label).drop("ranking")

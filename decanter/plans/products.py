@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from decanter.operators import products
 from decanter.plans import inputs
+from decanter.session import stored
 from decanter.sources.sinks import report_sink
 
 
@@ -22,19 +23,21 @@ def city_item_totals(spark: SparkSession, base: str) -> DataFrame:
     return products.city_item_totals(inputs.clean_sales(spark, base))
 
 
+def _stored_totals(spark: SparkSession, base: str) -> DataFrame:
+    """City-by-item totals for jobs that read them several times."""
+    return stored(city_item_totals(spark, base), "city-item-totals")
+
+
 def top_items_per_city(spark: SparkSession, base: str) -> DataFrame:
     return products.top_items_per_city(city_item_totals(spark, base))
 
 
 def item_share_of_city(spark: SparkSession, base: str) -> DataFrame:
-    # The totals feed both the city sums and the rows, so they are kept once.
-    return products.item_share_of_city(city_item_totals(spark, base).persist())
+    return products.item_share_of_city(_stored_totals(spark, base))
 
 
 def city_mix_with_others(spark: SparkSession, base: str) -> DataFrame:
-    # Leading items, leading cities and the kept pairs all derive from the totals.
-    return products.city_mix_with_others(city_item_totals(spark, base).persist(),
-                                         from_totals=True)
+    return products.city_mix_with_others(_stored_totals(spark, base), from_totals=True)
 
 
 def category_price_trends(spark: SparkSession, base: str) -> DataFrame:
@@ -56,8 +59,7 @@ def product_trend_report(spark: SparkSession, base: str, out_dir: str | None = N
                                        F.col("pack").cast("string").alias("label"),
                                        "total_bottles")))
     if out_dir:
-        sales = sales.persist()
-        totals = products.city_item_totals(sales).persist()
+        totals = _stored_totals(spark, base)
         report_sink({
             "item_monthly_trend": products.item_monthly_trend(sales),
             "pack_monthly_trend": products.pack_monthly_trend(sales),

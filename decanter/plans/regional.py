@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from decanter.operators import regional, spatial
 from decanter.plans import inputs
+from decanter.session import stored
 from decanter.plans.amenities import parse_store_coordinates
 from decanter.sources.sinks import report_sink
 from decanter.sources.tables import read_table
@@ -67,7 +68,7 @@ def county_centroids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def county_metric_histogram(spark: SparkSession, base: str) -> DataFrame:
-    return regional.metric_histogram(county_metrics(spark, base).persist())
+    return regional.metric_histogram(stored(county_metrics(spark, base), "county-metrics"))
 
 
 def county_yearly_sales_per_capita(spark: SparkSession, base: str) -> DataFrame:
@@ -81,7 +82,7 @@ def county_market_report(spark: SparkSession, base: str, out_dir: str | None = N
     sales = inputs.clean_sales(spark, base)
     metrics = regional.county_metrics(regional.county_summary(sales), _population(spark, base))
     if out_dir:
-        metrics = metrics.persist()
+        metrics = stored(metrics, "county-metrics")
         boundaries = read_table(spark, base, "county_boundaries")
         period = regional.county_sales(sales)
         store_points = spatial.parse_coordinates(

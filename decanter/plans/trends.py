@@ -11,74 +11,84 @@ from decanter.plans import inputs
 from decanter.session import stored
 from decanter.sources.sinks import report_sink
 
-YEARS = list(range(trends.TREND_FIRST_YEAR, trends.TREND_LAST_YEAR + 1))
+FIRST_YEAR, LAST_YEAR = trends.TREND_FIRST_YEAR, trends.TREND_LAST_YEAR
 FORECAST_FIRST_YEAR, FORECAST_LAST_YEAR = 2013, 2023
 FORECAST_PERIOD = {"year": 2024, "quarter": 4, "month": 12}
 
 
-def monthly_sales(spark: SparkSession, base: str) -> DataFrame:
-    return trends.monthly_sales(inputs.clean_sales(spark, base))
+def monthly_sales(spark: SparkSession, base: str, first_year: int = FIRST_YEAR,
+                  last_year: int = LAST_YEAR) -> DataFrame:
+    return trends.monthly_sales(inputs.clean_sales(spark, base), first_year, last_year)
 
 
-def quarterly_sales(spark: SparkSession, base: str) -> DataFrame:
-    return trends.quarterly_sales(inputs.clean_sales(spark, base))
+def quarterly_sales(spark: SparkSession, base: str, first_year: int = FIRST_YEAR,
+                    last_year: int = LAST_YEAR) -> DataFrame:
+    return trends.quarterly_sales(inputs.clean_sales(spark, base), first_year, last_year)
 
 
-def monthly_sales_pivot(spark: SparkSession, base: str) -> DataFrame:
-    return trends.pivot_by_year(monthly_sales(spark, base), "month", YEARS)
+def monthly_sales_pivot(spark: SparkSession, base: str, first_year: int = FIRST_YEAR,
+                        last_year: int = LAST_YEAR) -> DataFrame:
+    return trends.pivot_by_year(monthly_sales(spark, base, first_year, last_year), "month",
+                                range(first_year, last_year + 1))
 
 
-def quarterly_sales_pivot(spark: SparkSession, base: str) -> DataFrame:
-    return trends.pivot_by_year(quarterly_sales(spark, base), "quarter", YEARS)
+def quarterly_sales_pivot(spark: SparkSession, base: str, first_year: int = FIRST_YEAR,
+                          last_year: int = LAST_YEAR) -> DataFrame:
+    return trends.pivot_by_year(quarterly_sales(spark, base, first_year, last_year), "quarter",
+                                range(first_year, last_year + 1))
 
 
-def _calendar(sales: DataFrame) -> DataFrame:
-    return trends.holiday_calendar(trends.sales_years(sales))
+def _sales_of(spark: SparkSession, base: str, first_year: int, last_year: int) -> DataFrame:
+    return inputs.clean_sales(spark, base).where(year_range("sale_date", first_year, last_year))
 
 
-def holiday_calendar(spark: SparkSession, base: str) -> DataFrame:
-    return _calendar(inputs.clean_sales(spark, base))
+def _calendar(sales: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    return trends.holiday_calendar(trends.sales_years(sales, first_year, last_year))
 
 
-def _tagged(sales: DataFrame, calendar: DataFrame) -> DataFrame:
-    in_range = sales.where(year_range("sale_date", YEARS[0], YEARS[-1]))
-    return trends.tag_holidays(in_range, calendar)
+def holiday_calendar(spark: SparkSession, base: str, first_year: int = FIRST_YEAR,
+                     last_year: int = LAST_YEAR) -> DataFrame:
+    return _calendar(inputs.clean_sales(spark, base), first_year, last_year)
 
 
-def _daily_sales(spark: SparkSession, base: str) -> DataFrame:
-    """Dollars of each day of the trend years, stored: at most 366 rows a year."""
-    return stored(inputs.clean_sales(spark, base).where(year_range("sale_date", YEARS[0], YEARS[-1]))
+def _daily_sales(spark: SparkSession, base: str, first_year: int, last_year: int) -> DataFrame:
+    """Dollars of each day of the years, stored: at most 366 rows a year."""
+    return stored(_sales_of(spark, base, first_year, last_year)
                   .groupBy("sale_date").agg(F.sum("sale_dollars").alias("sale_dollars")), "daily-sales")
 
 
-def tag_holiday_sales(spark: SparkSession, base: str) -> DataFrame:
-    sales = inputs.clean_sales(spark, base).select("invoice_id", "sale_date", "sale_dollars")
-    return _tagged(sales, _calendar(sales)).select("invoice_id", "sale_date", "sale_dollars",
-                                                   "holiday")
+def tag_holiday_sales(spark: SparkSession, base: str, first_year: int = FIRST_YEAR,
+                      last_year: int = LAST_YEAR) -> DataFrame:
+    sales = _sales_of(spark, base, first_year, last_year).select("invoice_id", "sale_date", "sale_dollars")
+    return trends.tag_holidays(sales, _calendar(sales, first_year, last_year)).select(
+        "invoice_id", "sale_date", "sale_dollars", "holiday")
 
 
-def holiday_sales(spark: SparkSession, base: str) -> DataFrame:
-    sales = _daily_sales(spark, base)
-    return trends.holiday_sales(_tagged(sales, _calendar(sales)))
+def holiday_sales(spark: SparkSession, base: str, first_year: int = FIRST_YEAR,
+                  last_year: int = LAST_YEAR) -> DataFrame:
+    sales = _daily_sales(spark, base, first_year, last_year)
+    return trends.holiday_sales(trends.tag_holidays(sales, _calendar(sales, first_year, last_year)))
 
 
-def holiday_sales_dense(spark: SparkSession, base: str) -> DataFrame:
-    sales = _daily_sales(spark, base)
-    cal = _calendar(sales)
-    return trends.holiday_sales_dense(trends.holiday_sales(_tagged(sales, cal)), cal)
+def holiday_sales_dense(spark: SparkSession, base: str, first_year: int = FIRST_YEAR,
+                        last_year: int = LAST_YEAR) -> DataFrame:
+    sales = _daily_sales(spark, base, first_year, last_year)
+    calendar = _calendar(sales, first_year, last_year)
+    return trends.holiday_sales_dense(trends.holiday_sales(trends.tag_holidays(sales, calendar)), calendar)
 
 
-def sales_trend_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def sales_trend_report(spark: SparkSession, base: str, out_dir: str | None = None,
+                       first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """Monthly, quarterly and holiday totals as one table (kind, year, period, total_dollars).
 
     All three views add up the totals by day, so sales are read once.
     With ``out_dir``, writes the month and quarter pivots and the holiday totals
     sorted by year, then holiday.
     """
-    sales = _daily_sales(spark, base)
-    month = trends.monthly_sales(sales)
-    quarter = trends.quarterly_sales(sales)
-    hol = trends.holiday_sales(_tagged(sales, _calendar(sales)))
+    sales = _daily_sales(spark, base, first_year, last_year)
+    month = trends.monthly_sales(sales, first_year, last_year)
+    quarter = trends.quarterly_sales(sales, first_year, last_year)
+    hol = trends.holiday_sales(trends.tag_holidays(sales, _calendar(sales, first_year, last_year)))
     union = (month.select(F.lit("month").alias("kind"), "year",
                           F.col("month").cast("string").alias("period"), "total_dollars")
              .unionByName(quarter.select(F.lit("quarter").alias("kind"), "year",
@@ -87,8 +97,9 @@ def sales_trend_report(spark: SparkSession, base: str, out_dir: str | None = Non
              .unionByName(hol.select(F.lit("holiday").alias("kind"), "year",
                                      F.col("holiday").alias("period"), "total_dollars")))
     if out_dir:
-        report_sink({"monthly_pivot": trends.pivot_by_year(month, "month", YEARS),
-                     "quarterly_pivot": trends.pivot_by_year(quarter, "quarter", YEARS),
+        years = range(first_year, last_year + 1)
+        report_sink({"monthly_pivot": trends.pivot_by_year(month, "month", years),
+                     "quarterly_pivot": trends.pivot_by_year(quarter, "quarter", years),
                      "holiday_totals": hol}, out_dir,
                     {"monthly_pivot": ["month"], "quarterly_pivot": ["quarter"],
                      "holiday_totals": ["year", "holiday"]})
