@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,21 +17,87 @@ from decanter.llm import tokens
 #: Short names of licences; each place where one stands counts.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-#: Public notices that authors put into their works, with the label of the licence.
+
+def _creative_commons() -> dict[str, str]:
+    """Names of the Creative Commons licences with all spellings and orders of their conditions."""
+    spellings = {"": [""], "-nc": [" nc", " noncommercial", " non commercial"], "-sa": [" sa", " sharealike", " share alike"],
+                 "-nd": [" nd", " noderivatives", " noderivs", " no derivatives", " no derivs"]}
+    names = {}
+    for first, second in (("", ""), ("-nc", ""), ("-sa", ""), ("-nd", ""), ("-nc", "-sa"), ("-nc", "-nd")):
+        for start in ("cc by", "cc attribution", "creative commons by", "creative commons attribution",
+                      "creativecommons org licenses by"):
+            for one, other in product(spellings[first], spellings[second]):
+                names[start + one + other] = names[start + other + one] = f"cc-by{first}{second}"
+    return names
+
+
+#: All names of licences. Where one is part of a longer one, only the longer counts.
+NAMES = PHRASES | _creative_commons() | {name: label for label, names in {
+    "gpl": ("gnu gpl", "spdx license identifier gpl"),
+    "lgpl": ("gnu lesser general public license", "gnu library general public license", "lesser general public license",
+             "library general public license", "gnu lgpl", "spdx license identifier lgpl"),
+    "agpl": ("gnu affero general public license", "affero general public license", "gnu agpl",
+             "spdx license identifier agpl"),
+    "gfdl": ("gnu free documentation license", "spdx license identifier gfdl"),
+    "apache": ("spdx license identifier apache",),
+    "mit": ("spdx license identifier mit",),
+    "bsd": ("bsd license", "bsd 2 clause", "bsd 3 clause", "spdx license identifier bsd"),
+    "0bsd": ("zero clause bsd", "zero clause bsd license", "spdx license identifier 0bsd"),
+    "isc": ("isc license", "spdx license identifier isc"),
+    "mpl": ("mozilla public license", "mpl 2 0", "spdx license identifier mpl"),
+    "epl": ("eclipse public license", "spdx license identifier epl"),
+    "eupl": ("european union public license", "spdx license identifier eupl"),
+    "ecl": ("educational community license", "spdx license identifier ecl"),
+    "boost": ("boost software license", "spdx license identifier bsl"),
+    "artistic": ("artistic license 1 0", "artistic license 2 0", "artistic license version 2 0",
+                 "spdx license identifier artistic"),
+    "zlib": ("zlib license", "spdx license identifier zlib"),
+    "unlicense": ("the unlicense", "spdx license identifier unlicense"),
+    "cc0": ("cc0 1 0", "cc0 license", "creative commons zero", "creativecommons org publicdomain zero"),
+}.items() for name in names}
+NAMES |= {name.replace("license", "licence"): label for name, label in NAMES.items() if name.endswith(" license")}
+
+_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}
+    General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+    option) any later version."""
+_CREATIVE_COMMONS = "This work is licensed under a Creative Commons Attribution{} 4.0 International License"
+
+#: Public notices that authors put into their works, with the label of the licence. Words between
+#: asterisks tell a licence from others with like notices, and must stand there.
 NOTICES = (
     ("mit", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
     associated documentation files (the "Software"), to deal in the Software without restriction, including without
     limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
     Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions"""),
-    ("apache", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+    ("boost", """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the
+    software and accompanying documentation covered by this license (the "Software") to use, reproduce, display,
+    distribute, execute, and transmit the Software, and to prepare derivative works of the Software"""),
+    ("apache", """Licensed under the *Apache* License, Version 2.0 (the "License"); you may not use this file except in
     compliance with the License. You may obtain a copy of the License at"""),
-    ("gpl", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-    General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-    option) any later version."""),
+    ("mpl", """This Source Code Form is subject to the terms of the *Mozilla* Public License, v. 2.0. If a copy of the
+    MPL was not distributed with this file, You can obtain one at"""),
+    ("gpl", _GNU.format("")),
+    ("lgpl", _GNU.format("*Lesser*")),
+    ("lgpl", _GNU.format("*Library*")),
+    ("agpl", _GNU.format("*Affero*")),
     ("bsd", """Redistribution and use in source and binary forms, with or without modification, are permitted provided
     that the following conditions are met"""),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    ("isc", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+    hereby granted, *provided* that the above copyright notice and this permission notice appear in all copies"""),
+    ("0bsd", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+    hereby granted"""),
+    ("hpnd", """Permission to use, copy, modify, and distribute this software and its *documentation* for any purpose
+    and without fee is hereby granted, provided that the above copyright notice appear in all copies and that both that
+    copyright notice and this permission notice appear in supporting documentation"""),
+    ("zlib", """Permission is granted to anyone to use this software for any purpose, including commercial applications,
+    and to alter it and redistribute it freely, subject to the following restrictions"""),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("cc-by", _CREATIVE_COMMONS.format("")),
+    ("cc-by-nc", _CREATIVE_COMMONS.format("-*NonCommercial*")),
+    ("cc-by-sa", _CREATIVE_COMMONS.format("-*ShareAlike*")),
+    ("cc-by-nd", _CREATIVE_COMMONS.format("-*NoDerivatives*")),
+    ("cc-by-nc-sa", _CREATIVE_COMMONS.format("-*NonCommercial*-*ShareAlike*")),
+    ("cc-by-nc-nd", _CREATIVE_COMMONS.format("-*NonCommercial*-*NoDerivatives*")),
 )
 #: Matches of fewer words don't count towards a notice.
 LEAST_MATCH = 4
@@ -118,11 +186,14 @@ class SuffixAutomaton:
 
 
 class Scanner:
-    """Finds the phrases and notices in chunks of texts."""
+    """Finds the phrases, names and notices in chunks of texts."""
 
     def __init__(self):
-        self.labels = [*PHRASES.values(), *(label for label, _ in NOTICES)]
-        lists = [words_of(text) for text in (*PHRASES, *(text for _, text in NOTICES))]
+        self.labels = [*NAMES.values(), *(label for label, _ in NOTICES)]
+        lists = [words_of(text) for text in (*NAMES, *(text for _, text in NOTICES))]
+        # Places in each notice of the words that must stand there.
+        self.telling = [{words.index(word.lower()) for word in re.findall(r"\*(\w+)\*", text)}
+                        for words, (_, text) in zip(lists[len(NAMES):], NOTICES)]
         vocabulary = sorted({word for words in lists for word in words}, key=tokens.hash_word)
         number = {word: i for i, word in enumerate(vocabulary)}
         self.hashes = np.array([tokens.hash_word(word) for word in vocabulary], np.uint64)
@@ -134,8 +205,8 @@ class Scanner:
             self.pairs[words[:-1], words[1:]] = True
 
     def scan(self, chunk: tokens.Chunk) -> Iterator[tuple[int, list, list]]:
-        """Per text: its number of words, phrase places ``(start, label)`` and notice spans
-        ``(start, end, label, coverage)``."""
+        """Per text: its number of words, phrase places ``(start, label)`` and spans of names and
+        notices ``(start, end, label, coverage)``."""
         words = tokens.words(chunk, tokens.ALPHANUMERIC)
         hashes = tokens.span_hashes(tokens.LOWER[chunk.data], words.starts, words.ends)
         ids = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
@@ -148,37 +219,57 @@ class Scanner:
         begins, ends = edges[::2], edges[1::2] + 1
         first = np.searchsorted(begins, words.bounds)
         for text in range(chunk.size):
-            start, places, matches = words.bounds[text], [], {}
+            start, names, matches = words.bounds[text], [], {}
             for a, b in zip(begins[first[text]:first[text + 1]], ends[first[text]:first[text + 1]]):
-                self._run(ids[a:b].tolist(), int(a - start), places, matches)
-            yield int(words.bounds[text + 1] - start), places, self._spans(matches)
+                self._run(ids[a:b].tolist(), int(a - start), names, matches)
+            places = [(at, self.labels[number]) for at, _, number in names if number < len(PHRASES)]
+            yield int(words.bounds[text + 1] - start), places, self._spans(names, matches)
 
-    def _run(self, ids: list[int], start: int, places: list, matches: dict[int, list]) -> None:
+    def _run(self, ids: list[int], start: int, names: list, matches: dict[int, list]) -> None:
         steps = [*self.automaton.match(ids), (0, 0)]
         for i, (state, length) in enumerate(steps[:-1]):
             for number in self.automaton.whole[state]:
-                if number < len(PHRASES) and self.sizes[number] <= length:
-                    places.append((start + i + 1 - self.sizes[number], self.labels[number]))
+                if number < len(NAMES) and self.sizes[number] <= length:
+                    names.append((start + i + 1 - self.sizes[number], start + i + 1, number))
             if length >= LEAST_MATCH and steps[i + 1][1] <= length:
                 for number, end in self.automaton.ends[state]:
-                    if number >= len(PHRASES):
+                    if number >= len(NAMES):
                         matches.setdefault(number, []).append((start + i + 1 - length, end - length, length))
 
-    def _spans(self, matches: dict[int, list]) -> list[tuple[int, int, str, float]]:
-        """Chains of matches that follow each other in both the text and the notice."""
-        spans = []
+    def _spans(self, names: list[tuple[int, int, int]], matches: dict[int, list]) -> list[tuple[int, int, str, float]]:
+        """The longest names, and the notices that cover most words where several share some.
+
+        A notice whose words belong to the name of another licence is that licence's.
+        """
+        spans: list[tuple[int, int, str, float]] = []
+        for start, end, number in sorted(names, key=lambda name: (name[0], -name[1])):
+            if not spans or end > spans[-1][1]:
+                spans.append((start, end, self.labels[number], 1.0))
+        named = {word: label for start, end, label, _ in spans for word in range(start, end)}
+        taken: set[int] = set()
+        for number, chain in sorted(self._chains(matches), key=lambda found: -sum(part[2] for part in found[1])):
+            label, words = self.labels[number], {at + k for at, _, length in chain for k in range(length)}
+            if taken.isdisjoint(words) and all(named.get(word, label) == label for word in words):
+                taken |= words
+                spans.append((min(words), max(words) + 1, label, len(words) / self.sizes[number]))
+        return sorted(spans)
+
+    def _chains(self, matches: dict[int, list]) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
+        """Matches that follow each other in both the text and the notice, if they cover enough of it."""
         for number, found in matches.items():
-            chains: list[list[int]] = []  # start, end, end in the notice, words covered
+            chains: list[list[tuple[int, int, int]]] = []  # each match: start, start in the notice, words
             for start, at, length in sorted(found):
                 for chain in chains:
-                    if 0 <= start - chain[1] <= MOST_GAP and 0 <= at - chain[2] <= MOST_GAP:
-                        chain[1:] = start + length, at + length, chain[3] + length
+                    last = chain[-1]
+                    if 0 <= start - last[0] - last[2] <= MOST_GAP and 0 <= at - last[1] - last[2] <= MOST_GAP:
+                        chain.append((start, at, length))
                         break
                 else:
-                    chains.append([start, start + length, at + length, length])
-            spans += [(start, end, self.labels[number], covered / self.sizes[number])
-                      for start, end, _, covered in chains if covered >= LEAST_COVERAGE * self.sizes[number]]
-        return sorted(spans)
+                    chains.append([(start, at, length)])
+            for chain in chains:
+                covered = {at + k for _, at, length in chain for k in range(length)}
+                if len(covered) >= LEAST_COVERAGE * self.sizes[number] and self.telling[number - len(NAMES)] <= covered:
+                    yield number, chain
 
 
 @lru_cache(maxsize=1)
@@ -191,12 +282,14 @@ _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("label", pa.stri
 
 
 def scan(text: Column) -> Column:
-    """Licence phrases and notices of each whole text.
+    """Licence phrases, names and notices of each whole text.
 
     A struct of the number of words ``n_words``, the ``phrases`` with the word where each
     starts, and the ``notices`` with their first word, the word after their last, and the part
     of the notice that is covered. A notice counts if half its words stand there, in runs of
-    four or more with small gaps. Null and empty texts have no words.
+    four or more with small gaps, and with them those that tell it from like notices. Of
+    notices that share words, the one that covers most counts. A licence's full name is a
+    notice too. Null and empty texts have no words.
     """
     @F.arrow_udf("n_words long, phrases array<struct<start: long, label: string>>, "
                  "notices array<struct<start: long, end: long, label: string, coverage: double>>")
@@ -212,9 +305,11 @@ def scan(text: Column) -> Column:
 
 
 def document_licenses(spark, tables: str) -> DataFrame:
-    """Licences of every document, from short names alone and from whole notices as well.
+    """Licences of every document, from short phrases alone and from full names and notices.
 
-    The score is 1 where a short name stands, else the largest covered part of a notice.
+    A phrase may be part of another licence's name, as in "CC BY-NC"; ``labels`` then has only
+    the licence that is named. The score is 1 where a phrase or name stands, else the largest
+    covered part of a notice.
     """
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     found = docs.select("doc_id", scan(F.col("text")).alias("found")).select("doc_id", "found.*")
@@ -222,10 +317,9 @@ def document_licenses(spark, tables: str) -> DataFrame:
     def joined(labels: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
-    base = F.col("phrases.label")
     return found.select(
         "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
         F.array_min("phrases.start").alias("first_word"), F.array_max("phrases.start").alias("last_word"),
-        joined(base).alias("base_labels"), joined(F.concat(base, F.col("notices.label"))).alias("labels"),
+        joined(F.col("phrases.label")).alias("base_labels"), joined(F.col("notices.label")).alias("labels"),
         F.when(F.size("phrases") > 0, 1.0).otherwise(
             F.least(F.lit(1.0), F.coalesce(F.array_max("notices.coverage"), F.lit(0.0)))).alias("score"))

@@ -155,6 +155,22 @@ def test_licences_in_phrases_and_notices(spark):
     assert [rows[5 + i].n_words for i in range(len(ODD))] == [0, 0, 0, 1, 1, 1, 0, 40_000]
 
 
+def test_like_licences_are_told_apart(spark):
+    commons = "This work is licensed under a Creative Commons Attribution{} 4.0 International License"
+    gnu = dict(license_scan.NOTICES)["gpl"].replace("GNU", "GNU {}")
+    subject = "Licensed under the {} License, Version 2.0; you may not use this file except in compliance with the License."
+    expected = {
+        "Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-NC 4.0": "cc-by-nc", "CC-BY-NC-SA": "cc-by-nc-sa",
+        commons.format(""): "cc-by", commons.format("-NonCommercial"): "cc-by-nc", commons.format("-ShareAlike"): "cc-by-sa",
+        commons.format("-Non-Commercial-Share Alike"): "cc-by-nc-sa", gnu.format(""): "gpl", gnu.format("Lesser"): "lgpl",
+        gnu.format("Lesser").replace("General", "Genral"): "lgpl", gnu.format("Affero"): "agpl",
+        subject.format("Apache"): "apache", subject.format("Mozilla Public"): "mpl", subject.format("Unheard-of"): "",
+        "MIT licence or Apache License": "apache,mit",
+        **{text.replace("*", ""): label for label, text in license_scan.NOTICES}}
+    found = _texts(spark, list(expected)).select("text", license_scan.scan(F.col("text")).notices.label).collect()
+    assert {text: ",".join(sorted(set(labels))) for text, labels in found} == expected
+
+
 def test_neighbours_are_those_of_brute_force(spark):
     random_numbers = np.random.default_rng(4)
     vectors = random_numbers.normal(size=(900, 32)).astype(np.float32)
