@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>|[^>]*+>)", re.S)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"\b(?P<kind>class|id|role)\s*=\s*(?:\"(?P<a>[^\"]*)\"|'(?P<b>[^']*)'|(?P<c>[^\s>]+))", re.I)
 _HIDDEN = re.compile(r"\shidden(?=[\s=>/])|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 #: Elements whose content is no markup, up to their end tag.
@@ -37,6 +37,13 @@ BOILERPLATE_NAMES = frozenset("""ad ads adbox adslot advert advertisement advert
     header masthead menu modal nav navbar navigation newsletter notice notices notification overlay pager pagination
     popup promo promotion recommended related reply replies respond search share sharing sidebar signup social sponsor
     sponsored subscribe subscription toolbar widget""".split())
+#: Those of them that also name parts of an article, or what it is about.
+DOUBTFUL_NAMES = frozenset("""advertising alert banner consent dialog discussion header menu navigation notice notices
+    notification promotion recommended related replies reply respond search share sharing social sponsor
+    subscription""".split())
+#: A part with such a name is left out of an article if at least this much of its text is links.
+MOSTLY_LINKS = 0.5
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _QUALIFIERS = frozenset("has no with without".split())
 #: Points that an element starts with.
 _START = {"article": 25.0, "main": 20.0, "div": 5.0, "section": 3.0, "td": 3.0, "blockquote": 3.0}
@@ -51,6 +58,10 @@ class _Node:
     dropped: bool
     points: float = 0.0
     scored: bool = False
+    #: The nearest element from here up whose name leaves open whether it belongs to the article.
+    doubtful: _Node | None = None
+    chars: int = 0
+    link_chars: int = 0
 
 
 @dataclass
@@ -58,9 +69,12 @@ class _Block:
     node: _Node
     pieces: list[str] = field(default_factory=list)
     link_chars: int = 0
+    #: Goes on in the line of the block before it.
+    runs_on: bool = False
 
 
-def _is_boilerplate(name: str, rest: str, parent: _Node) -> bool:
+def _is_boilerplate(name: str, rest: str, parent: _Node) -> bool | None:
+    """Whether an element is no part of an article; None if its text must tell."""
     if name in BOILERPLATE or _HIDDEN.search(rest):
         return True
     if name in ("html", "body", "article", "main"):
@@ -70,12 +84,19 @@ def _is_boilerplate(name: str, rest: str, parent: _Node) -> bool:
         inside = inside.parent
     if name == "header":  # an article's own header holds its title
         return inside is None
+    doubtful = False
     for match in _NAMES.finditer(rest):
-        for label in (match[1] or match[2] or match[3] or "").lower().split():
+        kind = match["kind"].lower()
+        if inside and name in HEADINGS and kind == "id":  # made from the heading's words
+            continue
+        for label in (match["a"] or match["b"] or match["c"] or "").lower().split():
             words = re.split(r"[^a-z]+", label)
-            if not _QUALIFIERS.intersection(words) and (words[0] in BOILERPLATE_NAMES or words[-1] in BOILERPLATE_NAMES):
-                return True
-    return False
+            found = BOILERPLATE_NAMES.intersection((words[0], words[-1]))
+            if found and not _QUALIFIERS.intersection(words):
+                if not inside or kind == "role" or not found <= DOUBTFUL_NAMES:
+                    return True
+                doubtful = True
+    return None if doubtful else False
 
 
 def _blocks(page: str) -> list[_Block]:
@@ -89,11 +110,12 @@ def _blocks(page: str) -> list[_Block]:
             if link:
                 block.link_chars += len(text)
 
-    def turn(to: _Node) -> None:
+    def turn(to: _Node, inline: bool = False) -> None:
         nonlocal node, block
+        runs_on = inline and (block.runs_on or bool(block.pieces))
         if block.pieces:
             blocks.append(block)
-        node, block = to, _Block(to)
+        node, block = to, _Block(to, runs_on=runs_on)
 
     while match := _MARKUP.search(page, at):
         add(page[at:match.start()])
@@ -107,8 +129,8 @@ def _blocks(page: str) -> list[_Block]:
             while found.parent and found.name != name:
                 found = found.parent
             if found.parent:
-                link = False
-                turn(found.parent)
+                link = link and name in INLINE
+                turn(found.parent, name in INLINE)
             elif name not in INLINE:
                 turn(node)
         elif name in RAW:
@@ -119,12 +141,14 @@ def _blocks(page: str) -> list[_Block]:
         elif name in VOID:
             if name == "hr":
                 turn(node)
-        elif name not in INLINE or _is_boilerplate(name, match["rest"], node):
+        elif name not in INLINE or _is_boilerplate(name, match["rest"], node) is not False:
             parent = node
             if parent.name == name and name in _SELF_CLOSING or parent.name == "p" and name in _CLOSES_PARAGRAPH:
                 parent = parent.parent
-            turn(_Node(name, parent, parent.dropped or _is_boilerplate(name, match["rest"], parent),
-                       _START.get(name, 0.0)))
+            boilerplate = _is_boilerplate(name, match["rest"], parent)
+            child = _Node(name, parent, parent.dropped or bool(boilerplate), _START.get(name, 0.0))
+            child.doubtful = child if boilerplate is None else parent.doubtful
+            turn(child, name in INLINE)
     add(page[at:])
     turn(node)
     return blocks
@@ -132,14 +156,31 @@ def _blocks(page: str) -> list[_Block]:
 
 def extract(page: str | None) -> str:
     """Main text of one page; see ``main_text``."""
+    blocks = _blocks(page or "")
+    for block in blocks:
+        part = block.node.doubtful
+        while part:
+            part.chars += sum(len(" ".join(piece.split())) for piece in block.pieces)
+            part.link_chars += block.link_chars
+            part = part.parent.doubtful
+
+    def belongs(node: _Node) -> bool:
+        part = node.doubtful
+        while part and part.link_chars < MOSTLY_LINKS * part.chars:
+            part = part.parent.doubtful
+        return part is None
+
     texts = []
-    for block in _blocks(page or ""):
-        if text := " ".join(html.unescape("".join(block.pieces)).split()):
-            links = min(1.0, block.link_chars / max(1, sum(map(len, block.pieces))))
-            texts.append((block.node, text, links))
+    for block in blocks:
+        text = html.unescape("".join(block.pieces))
+        links = min(1.0, block.link_chars / max(1, sum(map(len, block.pieces))))
+        texts.append((block, text if belongs(block.node) else "", links))
 
     candidates: dict[int, _Node] = {}
-    for node, text, links in texts:
+    for block, text, links in texts:
+        node, text = block.node, " ".join(text.split())
+        if not text:
+            continue
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - links)
         holder = node.parent if node.name in _SELF_CLOSING or node.name[:1] == "h" and node.name[1:].isdigit() else node
         for share in _SHARES:
@@ -167,13 +208,18 @@ def extract(page: str | None) -> str:
             return False
         return links < 0.3 and (node.points >= 0.2 * best.points or len(text) >= 80 or node.name in ("p", "h1", "h2"))
 
-    return " ".join(text for node, text, links in texts if kept(node, text, links))
+    pieces = []
+    for block, text, links in texts:
+        pieces += "" if block.runs_on else " ", text if kept(block.node, text.strip(), links) else ""
+    return " ".join("".join(pieces).split())
 
 
 def main_text(page: Column) -> Column:
     """The article of each HTML page as plain text, without menus, notices, adverts and the like.
 
-    Elements that never belong to an article are left out by their name, class, id or role.
+    Elements that never belong to an article are left out by their name, class, id or role. Inside
+    an article or main element, parts whose name may also be that of a chapter or title, such as
+    "discussion" or "header", are left out only if most of their text is links.
     Each remaining paragraph gives its ancestors points for its length and commas, less the
     more of it is links. The element with most points is kept with those of its siblings that
     read like text; if it is part of an article or main element, all of that is kept.

@@ -36,6 +36,14 @@ def test_main_text_of_pages_without_an_article_element():
     assert main_text.extract(page.format(text)) == f"{text} {text}"
 
 
+def test_chapters_and_titles_stay_whatever_their_names():
+    page = """<article><div class="entry-header"><h1>Title</h1></div><h2 id="related-work">Earlier work</h2><p>Some.</p>
+        <section id="discussion"><p>We <span class="notice">discuss</span>, see <a href="/">there</a>.</p></section>
+        <section id="market-share">Sold</section><div class="related"><a href="/1">Other text</a> <a href="/2">More</a></div>
+        <p>End<span class="share"><a href="/">Tweet</a></span>.</p><div role="search">Find</div><div class="ad">Buy</div>"""
+    assert main_text.extract(page) == "Title Earlier work Some. We discuss, see there. Sold End."
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<p", "<!-- open", "<script>x", "<a href='x>y", "<p></p>" * 2000])
 def test_broken_pages_give_no_text_or_what_there_is(page):
     assert main_text.extract(page) in ("", "<", "<p", "<a href='x>y", "y")
