@@ -62,6 +62,12 @@ class _Node:
     doubtful: _Node | None = None
     chars: int = 0
     link_chars: int = 0
+    #: An article whose name says that it is a comment, an advert or the like.
+    minor: bool = False
+
+    @property
+    def gained(self) -> float:
+        return self.points - _START.get(self.name, 0.0)
 
 
 @dataclass
@@ -84,6 +90,11 @@ def _is_boilerplate(name: str, rest: str, parent: _Node) -> bool | None:
         inside = inside.parent
     if name == "header":  # an article's own header holds its title
         return inside is None
+    return _named_boilerplate(name, rest, inside is not None)
+
+
+def _named_boilerplate(name: str, rest: str, inside: bool) -> bool | None:
+    """As above, by class, id and role alone."""
     doubtful = False
     for match in _NAMES.finditer(rest):
         kind = match["kind"].lower()
@@ -148,6 +159,7 @@ def _blocks(page: str) -> list[_Block]:
             boilerplate = _is_boilerplate(name, match["rest"], parent)
             child = _Node(name, parent, parent.dropped or bool(boilerplate), _START.get(name, 0.0))
             child.doubtful = child if boilerplate is None else parent.doubtful
+            child.minor = name == "article" and _named_boilerplate(name, match["rest"], False) is True
             turn(child, name in INLINE)
     add(page[at:])
     turn(node)
@@ -204,8 +216,10 @@ def extract(page: str | None) -> str:
             node = node.parent
         if node is best:
             return True
-        if node.parent is not best.parent or best.parent is None or best.name in ("article", "main"):
+        if node.parent is not best.parent or best.parent is None or best.name == "main":
             return False
+        if node.name == "article":  # a further part of the text, but no teaser of another
+            return not node.minor and node.gained >= 0.2 * best.gained
         return links < 0.3 and (node.points >= 0.2 * best.points or len(text) >= 80 or node.name in ("p", "h1", "h2"))
 
     pieces = []
@@ -222,7 +236,8 @@ def main_text(page: Column) -> Column:
     "discussion" or "header", are left out only if most of their text is links.
     Each remaining paragraph gives its ancestors points for its length and commas, less the
     more of it is links. The element with most points is kept with those of its siblings that
-    read like text; if it is part of an article or main element, all of that is kept.
+    read like text; if it is part of an article or main element, all of that counts as one element.
+    Nothing beside a main element is kept.
     Character references are decoded, white space within a block becomes one space, and blocks
     are joined in page order by one space. Null, empty and text-free pages give an empty text;
     broken markup is read as far as it goes.

@@ -44,6 +44,14 @@ def test_chapters_and_titles_stay_whatever_their_names():
     assert main_text.extract(page) == "Title Earlier work Some. We discuss, see there. Sold End."
 
 
+def test_text_beside_an_article_belongs_to_it():
+    text = "A long sentence, with commas, that goes on for quite a while."
+    page = f"""<body><div><h1>Title</h1><article><p>{text}</p><p>{text}</p><p>{text}</p></article><p>Between.</p>
+        <article><p>{text}</p></article><article class="comment"><p>{text}</p></article>
+        <article><h3><a href="/">Another text</a></h3></article><div><a href="/">Home</a></div></div>"""
+    assert main_text.extract(page) == f"Title {text} {text} {text} Between. {text}"
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<p", "<!-- open", "<script>x", "<a href='x>y", "<p></p>" * 2000])
 def test_broken_pages_give_no_text_or_what_there_is(page):
     assert main_text.extract(page) in ("", "<", "<p", "<a href='x>y", "y")
