@@ -31,19 +31,28 @@ def classify_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep one row of each group of near copies: that with the smallest id, null ids last.
 
-    Documents without an id can't be told apart and all stay. Of rows that repeat an id,
-    one stays.
+    Rows are told apart by id and text, so unlike texts may share an id.
     """
-    copies = simhash.near_duplicates(docs)
-    dropped = stored(copies.filter("doc_id != component_id").select("doc_id").distinct(), "copies")
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    repeated = stored(docs.groupBy("doc_id").count().filter("doc_id IS NOT NULL AND count > 1")
-                      .select("doc_id"), "repeated")
+    # The flag puts null ids last; the hash names rows whose id is null or not unique.
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
+                     F.xxhash64("text").alias("key"))
+    copies = simhash.near_duplicates(docs.select(place.alias("place"), "text"), id_column="place")
+    first = F.col("place") == F.col("component_id")
+    rows = stored(copies.select("place.id", "place.key", first.alias("first")), "copies")
+    dropped = stored(rows.filter("NOT first").select("id", "key").distinct(), "dropped")
+    repeated = stored(rows.filter("first").groupBy("id", "key").count().filter("count > 1")
+                      .select("id", "key"), "repeated")
+
+    def without(frame: DataFrame, found: DataFrame, how: str = "left_anti") -> DataFrame:
+        same = frame["doc_id"].eqNullSafe(found["id"]) & (F.xxhash64(frame["text"]) == found["key"])
+        return frame.join(found, same, how)
+
+    kept = without(docs, dropped)
     if not repeated.isEmpty():
-        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(
-            kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        again = without(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+        kept = without(kept, repeated).unionByName(again)
     return kept.select(docs.columns)
 
 

@@ -40,3 +40,11 @@ def test_pipeline_keeps_columns_and_good_documents(spark, small_dir, tmp_path):
     none = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, none, str(tmp_path)).count() == 0
+
+
+def test_one_row_of_each_group_of_copies_stays_whatever_the_ids(spark):
+    a, b, c = (" ".join(f"{letter}{i}" for i in range(50)) for letter in "abc")
+    rows = [(3, a), (5, a), (1, b), (3, b), (None, b), (None, c), (None, c), (7, None), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, a), (1, b), (None, c), (7, None)], key=str)
