@@ -21,15 +21,20 @@ WINDOW, SIMILARITY = 20, 0.8
 MAX_BROADCAST_SEEDS = 800_000
 
 
+#: Letters of scripts that put no spaces between words; each counts as a word.
+_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+
+
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    spaced = F.regexp_replace(F.lower(text), _UNSPACED, " $1 ")
+    return F.array_remove(F.split(spaced, r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeded(texts: DataFrame, words: str, at: str) -> DataFrame:
-    """A row for each position of a text and each seed there, with its hash."""
-    last = F.size(words) - SPAN
+def _seeded(texts: DataFrame, words: str, at: str, seeds: dict[int, tuple[int, ...]], span: int) -> DataFrame:
+    """A row for each position of a text that ``span`` words follow and each seed there, with its hash."""
+    last = F.size(words) - span
     hashes = F.array(*(F.xxhash64(F.lit(seed), *(F.get(words, F.col(at) + k) for k in places))
-                       for seed, places in enumerate(SEEDS)))
+                       for seed, places in seeds.items()))
     return (texts.filter(last >= 0).withColumn(at, F.explode(F.sequence(F.lit(0), last)))
             .withColumn("seed", F.explode(hashes)))
 
@@ -41,28 +46,37 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
 
     A hit is a seed that text and item share. Around it, ``WINDOW`` words (the whole item,
     if shorter) are compared place by place, and ``SIMILARITY`` of them must be equal. A
-    passage gives many hits. Case and punctuation don't count. Null and empty texts have no
-    hits. Items of fewer than ``SPAN`` words are too short to tell from chance and have none.
+    passage gives many hits. Items of fewer than ``SPAN`` words must stand there whole and
+    unchanged; the shorter they are, the more texts hold them by chance. Case and punctuation
+    don't count, and in scripts without spaces each letter is a word. Null and empty texts have
+    no hits.
     """
     items = (benchmark.select(F.col(item_column).alias("item"), _words(F.col(item_text_column)).alias("item_words"))
-             .filter(F.size("item_words") >= SPAN).distinct())
+             .filter(F.size("item_words") > 0).distinct())
     length = F.size("item_words")
     width = F.least(length, F.lit(WINDOW))
     begin = F.greatest(F.lit(0), F.least(F.col("item_at") - F.floor((width - SPAN) / 2).cast("int"), length - width))
-    seeds = stored(_seeded(items, "item_words", "item_at").select(
-        "seed", "item", "item_at", begin.alias("begin"),
-        F.transform(F.slice("item_words", begin + 1, width), lambda word: F.xxhash64(word)).alias("window")),
-        "benchmark-seeds")
+    spaced = dict(enumerate(SEEDS))
+    # A short item is one seed of all its words, numbered by their count. Hashes skip the words it lacks.
+    whole = items.filter(length < SPAN).withColumn("item_at", F.lit(0)).withColumn(
+        "seed", F.xxhash64(-length, *(F.get("item_words", F.lit(k)) for k in range(SPAN - 1))))
+    seeds = stored(_seeded(items, "item_words", "item_at", spaced, SPAN).unionByName(whole).select(
+        "seed", "item", "item_at", F.when(length < SPAN, 0).otherwise(begin).cast("int").alias("begin"),
+        F.transform(F.slice("item_words", F.when(length < SPAN, 1).otherwise(begin + 1).cast("int"), width),
+                    lambda word: F.xxhash64(word)).alias("window")), "benchmark-seeds")
+    size = F.size("window")
+    short = {-n: tuple(range(n)) for n, in seeds.filter(size < SPAN).select(size).distinct().collect()}
     texts = docs.select(F.struct("*").alias("row"), _words(F.col(text_column)).alias("words"))
     slices = -(-seeds.count() // MAX_BROADCAST_SEEDS) or 1
     found = None
     for number in range(slices):
         part = seeds.filter(F.pmod(F.xxhash64("seed", "item", "item_at"), F.lit(slices)) == number)
-        hits = _seeded(texts, "words", "at").join(F.broadcast(part), "seed")
-        found = hits if found is None else found.union(hits)
+        for kinds, span in ((spaced, SPAN), (short, -max(short, default=0))):
+            if kinds:
+                hits = _seeded(texts, "words", "at", kinds, span).join(F.broadcast(part), "seed")
+                found = hits if found is None else found.union(hits)
 
     shift = F.col("at") - F.col("item_at")
-    size = F.size("window")
     equal = F.aggregate(F.sequence(F.lit(0), size - 1), F.lit(0), lambda n, k: n + F.when(
         F.xxhash64(F.get("words", k + F.col("begin") + shift)) == F.get("window", k), 1).otherwise(0))
     # A generated column keeps the comparison out of the join's condition, which otherwise

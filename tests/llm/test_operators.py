@@ -142,6 +142,15 @@ def test_benchmark_passages_are_found_despite_changed_words(spark):
     assert decontamination.overlaps(_texts(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    benchmark = spark.createDataFrame([(1, "Who was first?"), (2, "天空为什么是蓝色的"), (3, "Alone"), (4, "two three four five")],
+                                      "item_id long, text string")
+    texts = ["who was, first", "they asked who was first there", "who was the first", "他问天空为什么是蓝色的吗", "天空是蓝色的",
+             "alone", "one two three four", None]
+    hits = decontamination.overlaps(_texts(spark, texts), benchmark).select("row.doc_id", "item", "position").collect()
+    assert set(map(tuple, hits)) == {(0, 1, 0), (1, 1, 2), (3, 2, 2), (5, 3, 0)}
+
+
 def test_chat_events_become_final_turns(spark):
     mark = "\\### Assistant: </turn> ok"
     events = spark.createDataFrame([
