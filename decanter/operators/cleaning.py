@@ -75,13 +75,17 @@ def dedupe_by_key(df: DataFrame, keys, order_by) -> DataFrame:
             .drop("_rn"))
 
 
+def valid_lines(lines: DataFrame, *more: str) -> DataFrame:
+    """Lines that pass every cleaning rule, in the clean layout, with ``more`` of their columns."""
+    typed = lines.select(*_cleaned_columns(lines), *more)
+    return typed.where(_valid_amount() & F.col("invoice_id").isNotNull()
+                       & F.col("sale_date").isNotNull() & F.col("store_id").isNotNull())
+
+
 def clean_lines(located: DataFrame) -> DataFrame:
     """Clean sales: 22 columns, valid positive lines, city trimmed and lower case,
     unique on invoice_id (the smallest row per id, column by column, NULL last)."""
-    typed = located.select(*_cleaned_columns(located))
-    valid = typed.where(_valid_amount() & F.col("invoice_id").isNotNull()
-                        & F.col("sale_date").isNotNull() & F.col("store_id").isNotNull())
-    return dedupe_by_key(valid, ["invoice_id"], survivor_order())
+    return dedupe_by_key(valid_lines(located), ["invoice_id"], survivor_order())
 
 
 def rejected_lines(located: DataFrame) -> DataFrame:

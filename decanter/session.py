@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +60,32 @@ def shared_work_dir(spark: SparkSession) -> str:
     return directory.rstrip("/")
 
 
+_stored_here: ContextVar[list[str] | None] = ContextVar("stored_here", default=None)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself in the same run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `stored` makes inside the block when it ends.
+
+    For jobs that write their results before the block ends and run again and again, such as
+    the batches of a stream.
+    """
+    paths: list[str] = []
+    before = _stored_here.set(paths)
+    try:
+        yield
+    finally:
+        _stored_here.reset(before)
+        for path in paths:
+            remove_folder(spark, path)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new table in the shared folder and read it back.
 
@@ -64,5 +93,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     table's real size when it plans later joins.
     """
     path = f"{shared_work_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    paths = _stored_here.get()
+    if paths is not None:
+        paths.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

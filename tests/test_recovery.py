@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from decanter.plans import clean_table, inputs
+from decanter.session import shared_work_dir
 from decanter.streaming import jobs
 from tests.builders import raw_lines
 
@@ -27,7 +29,7 @@ class Stopped(Exception):
     pass
 
 
-@pytest.mark.parametrize("write", range(1, 6))
+@pytest.mark.parametrize("write", range(1, 7))
 def test_a_merge_stopped_at_any_write_can_be_repeated(spark, tmp_path, monkeypatch, write):
     table, whole = str(tmp_path / "stopped"), str(tmp_path / "whole")
     first, newer = raw_lines(spark, FIRST), raw_lines(spark, NEWER)
@@ -93,6 +95,62 @@ def test_a_merge_reads_wide_lines_of_touched_months_only(spark, tmp_path, monkey
     assert seen and all("sale_month=202001" in path for path in seen)
 
 
+INVALID = [{"invoice_id": "Z1", "sale_dollars": 0.0}]
+
+
+def test_extracts_without_valid_lines_change_nothing(spark, tmp_path):
+    table, whole = str(tmp_path / "clean"), str(tmp_path / "whole")
+    clean_table.merge(spark, table, raw_lines(spark, INVALID), None)
+    assert _contents(spark, table) == ([], [])
+    for rows in (FIRST, INVALID, [], NEWER):
+        clean_table.merge(spark, table, raw_lines(spark, rows), None)
+    clean_table.initialize(spark, whole, raw_lines(spark, FIRST + NEWER), None)
+    assert _contents(spark, table) == _contents(spark, whole)
+
+
+def test_a_table_held_up_by_an_empty_staging_folder_recovers(spark, tmp_path):
+    table, whole = tmp_path / "clean", str(tmp_path / "whole")
+    clean_table.initialize(spark, str(table), raw_lines(spark, FIRST), None)
+    staging = table / "_staging-left"
+    for part in ("combos", "monthly"):
+        shutil.copytree(table / part, staging / part)
+    for folder in ("lines", "_ready"):
+        (staging / folder).mkdir()
+    shutil.rmtree(table / "ids")  # as written before there was an index
+    clean_table.merge(spark, str(table), raw_lines(spark, NEWER), None)
+    clean_table.initialize(spark, whole, raw_lines(spark, FIRST + NEWER), None)
+    assert _contents(spark, str(table)) == _contents(spark, whole)
+    assert sorted(map(tuple, clean_table.read_ids(spark, str(table)).collect())) == sorted(
+        map(tuple, clean_table.read_ids(spark, whole).collect()))
+
+
+def test_a_stream_with_an_empty_batch_goes_on(spark, tmp_path):
+    landing, table, progress = (str(tmp_path / name) for name in ("landing", "table", "progress"))
+    for rows in (FIRST, INVALID, NEWER):
+        raw_lines(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        jobs.run_clean_stream(spark, landing, table, progress, None)
+    assert {row.invoice_id for row in clean_table.read_clean(spark, table).collect()} == {"A1", "B1", "B2", "C1", "D1"}
+
+
+def test_merges_read_the_buckets_of_their_ids_and_leave_no_tables(spark, tmp_path, monkeypatch):
+    table, shared = str(tmp_path / "clean"), shared_work_dir(spark).removeprefix("file:")
+    clean_table.initialize(spark, table, raw_lines(spark, [{"invoice_id": f"A{i}"} for i in range(40)]), None)
+    before, read_ids = set(os.listdir(shared)), clean_table.read_ids
+    wanted = [row[0] for row in spark.createDataFrame([("A1",), ("N1",)], "invoice_id string").select(
+        clean_table._bucket()).collect()]
+
+    def failing_elsewhere(spark, folder):
+        """The index, whose rows fail to be read in any bucket but those of A1 and N1."""
+        month = F.when(F.col("id_bucket").isin(wanted), F.col("sale_month"))
+        return read_ids(spark, folder).withColumn(
+            "sale_month", month.otherwise(F.raise_error(F.lit("another bucket was read")).cast("int")))
+
+    monkeypatch.setattr(clean_table, "read_ids", failing_elsewhere)
+    for pack in (1, 2):
+        clean_table.merge(spark, table, raw_lines(spark, [{"invoice_id": "A1", "pack": pack}, {"invoice_id": "N1"}]), None)
+    assert set(os.listdir(shared)) == before and clean_table.read_clean(spark, table).count() == 41
+
+
 def test_studies_see_lines_that_arrive_later(spark, tmp_path):
     base = str(tmp_path)
     raw_lines(spark, FIRST).write.parquet(f"{base}/invoice_lines.parquet")
