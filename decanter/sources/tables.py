@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from decanter.functions.dates import parse_date
+from decanter.sources.csv_records import csv_records
+
 # The raw extract, one row per invoice line, in its column order.
 RAW_SCHEMA = T.StructType([
     T.StructField("invoice_id", T.StringType()),
@@ -88,6 +91,15 @@ def read_invoice_lines(spark: SparkSession, base: str, name: str = "invoice_line
     return conform(read_table(spark, base, name))
 
 
+def _csv_text(spark: SparkSession, path: str, sep: str) -> DataFrame:
+    """Headed CSV with every field as text. One file is read by many tasks."""
+    titles = spark.read.options(header=True, sep=sep, **CSV_QUOTING).csv(path).columns
+    fields = ", ".join(f"_{i} string" for i in range(len(titles)))
+    row = F.from_csv("record", fields, {"sep": sep, "mode": "PERMISSIVE", **CSV_QUOTING})
+    return csv_records(spark, path, sep).select(row.alias("row")).select(
+        *(F.col(f"row._{i}").alias(title) for i, title in enumerate(titles)))
+
+
 def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType,
                    date_format: str | None = None, sep: str = ",",
                    titles: dict[str, str] | None = None) -> DataFrame:
@@ -98,13 +110,11 @@ def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType,
     they survive. Columns bind by name, so any column order in the file works;
     ``titles`` gives the name in the file where it differs from the schema's.
     """
-    text = (spark.read.option("header", True).option("sep", sep)
-            .option("mode", "PERMISSIVE").options(**CSV_QUOTING).csv(path))
+    text = _csv_text(spark, path, sep)
     cols = []
     for field in schema.fields:
         c = F.col(f"`{(titles or {}).get(field.name, field.name)}`")
         if isinstance(field.dataType, T.DateType):
-            from decanter.functions.dates import parse_date
             value = (F.try_to_date(c, date_format) if date_format else parse_date(c))
         elif isinstance(field.dataType, (T.IntegerType, T.LongType, T.ShortType)):
             value = F.coalesce(c.try_cast(field.dataType),
@@ -121,9 +131,24 @@ def published_csv_scan(spark: SparkSession, path: str) -> DataFrame:
     return csv_scan_typed(spark, path, RAW_SCHEMA, titles=dict(zip(RAW_COLUMNS, PUBLISHED_TITLES)))
 
 
-def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV and infer column types (an extra pass over the file)."""
-    return spark.read.options(**CSV_QUOTING).csv(path, header=True, inferSchema=True)
+#: Types that a text column is tried as, in this order, and what its values must look like.
+INFERRED_TYPES = {"int": r"^[+-]?\d+$", "bigint": r"^[+-]?\d+$", "double": r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$",
+                  "boolean": r"^(?i:true|false)$", "date": r"^\d{4}-\d{2}-\d{2}$", "timestamp": r"^\d{4}-\d{2}-\d{2}([ T].*)?$"}
+
+
+def csv_scan_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Read headed CSV and give each column the first type that all its values have.
+
+    That takes an extra pass over the file. Columns without values stay text.
+    """
+    text = _csv_text(spark, path, sep)
+    columns = [F.col(f"`{name}`") for name in text.columns]
+    misfits = text.agg(*(F.count_if(c.isNotNull() & ~(c.rlike(form) & c.try_cast(kind).isNotNull())).alias(f"{i}_{kind}")
+                         for i, c in enumerate(columns) for kind, form in INFERRED_TYPES.items()),
+                       *(F.count(c).alias(f"{i}_values") for i, c in enumerate(columns))).first()
+    kinds = [next((kind for kind in INFERRED_TYPES if misfits[f"{i}_values"] and not misfits[f"{i}_{kind}"]), "string")
+             for i in range(len(columns))]
+    return text.select(*(c.try_cast(kind).alias(name) for name, c, kind in zip(text.columns, columns, kinds)))
 
 
 def tsv_scan(spark: SparkSession, path: str) -> DataFrame:
