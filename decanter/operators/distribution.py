@@ -1,9 +1,8 @@
 """Distribution statistics: percentiles, density histograms, normal fit and normality test.
 
-Exact percentiles use Spark's ``percentile`` aggregate, which keeps one count per
-distinct value and combines partial counts map-side; memory grows with the
-number of distinct prices, not with rows. ``approx_percentiles`` bounds memory
-for any input.
+Exact percentiles are found by narrowing the range of values they can lie in (see
+`decanter.operators.selection`), a few passes in bounded memory. ``approx_percentiles``
+takes one pass.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from decanter.functions.numeric import equal_width_bin
 from decanter.operators.joins import join_fixed
 from decanter.operators.profile import PRICE_MEASURES
 from decanter.operators.regional import metric_histogram
-from decanter.session import stored
+from decanter.operators.selection import exact_percentiles
 
 PROBS = (0.25, 0.5, 0.75, 0.99)
 
@@ -44,15 +43,9 @@ def _nulls(probs: Sequence[float]):
 def percentiles(df: DataFrame, measures: Sequence[str] = PRICE_MEASURES,
                 probs: Sequence[float] = PROBS) -> DataFrame:
     """Exact, linearly interpolated percentiles: (measure, prob, value)."""
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-    row = df.agg(*[F.percentile(F.col(m).cast("double"), arr).alias(m) for m in measures])
-    items = [F.struct(F.lit(m).alias("measure"), F.col(m).alias("q")) for m in measures]
-    per = row.select(F.explode(F.array(*items)).alias("_m"))
-    prob_arr = F.array(*[F.lit(float(p)) for p in probs])
-    return per.select(F.col("_m.measure").alias("measure"),
-                      F.posexplode(F.arrays_zip(prob_arr.alias("prob"), F.coalesce(F.col("_m.q"), _nulls(probs)).alias("value"))
-                                   ).alias("_i", "_z")) \
-        .select("measure", F.col("_z.prob").alias("prob"), F.col("_z.value").alias("value"))
+    found = exact_percentiles(df, measures, probs)
+    rows = [(m, float(p), value) for m in measures for p, value in zip(probs, found[m])]
+    return df.sparkSession.createDataFrame(rows, "measure string, prob double, value double")
 
 
 def approx_percentiles(df: DataFrame, measures: Sequence[str] = PRICE_MEASURES,
@@ -69,15 +62,17 @@ def approx_percentiles(df: DataFrame, measures: Sequence[str] = PRICE_MEASURES,
         .select("measure", F.col("_z.prob").alias("prob"), F.col("_z.value").alias("value"))
 
 
-def measure_stats(df: DataFrame, measures: Sequence[str], cap_prob: float = 0.99) -> DataFrame:
-    """Per measure: n, mean, sample stddev, population variance, skewness, kurtosis and cap."""
+def measure_stats(df: DataFrame, measures: Sequence[str], cap_prob: float | None = 0.99) -> DataFrame:
+    """Per measure: n, mean, sample stddev, population variance, skewness, kurtosis and cap,
+    which is the measure's percentile at ``cap_prob`` (NULL without one)."""
+    caps = exact_percentiles(df, measures, [cap_prob]) if cap_prob is not None else {m: [None] for m in measures}
     aggs = []
     for m in measures:
         c = F.col(m).cast("double")
         aggs += [F.count(c).alias(f"{m}__n"), F.avg(c).alias(f"{m}__mean"),
                  F.stddev_samp(c).alias(f"{m}__stddev"), F.var_pop(c).alias(f"{m}__var_pop"),
                  F.skewness(c).alias(f"{m}__skew"), F.kurtosis(c).alias(f"{m}__kurt"),
-                 F.percentile(c, F.lit(float(cap_prob))).alias(f"{m}__cap")]
+                 F.first(F.lit(caps[m][0]).cast("double")).alias(f"{m}__cap")]
     row = df.agg(*aggs)
     fields = ["n", "mean", "stddev", "var_pop", "skew", "kurt", "cap"]
     items = [F.struct(F.lit(m).alias("measure"), *[F.col(f"{m}__{f}").alias(f) for f in fields])
@@ -92,12 +87,11 @@ def density_histogram(df: DataFrame, measures: Sequence[str] = PRICE_MEASURES, b
 
     Bins are [i w, (i+1) w) with the last also holding cap; values outside [0, cap]
     are left out of the total as well. Output: measure, bin, lower, upper, n, density.
-    The rows are read once, for the number of each distinct value; those numbers are
-    stored, and give both the bins and, unless a table of (measure, cap) is given, the caps.
+    A table of (measure, cap) may give the caps.
     """
-    distinct = stored(value_counts(df, measures), "value-counts")
+    distinct = value_counts(df, measures)
     if caps is None:
-        caps = distinct.groupBy("measure").agg(F.percentile("value", F.lit(float(cap_prob)), F.col("n")).alias("cap"))
+        caps = percentiles(df, measures, [cap_prob]).withColumnRenamed("value", "cap")
     caps = caps.where(F.col("cap") > 0)
     values = join_fixed(distinct, caps, "measure")
     binned = values.select("measure", "n", equal_width_bin("value", 0.0, F.col("cap"), bins).alias("bin"))
@@ -170,7 +164,7 @@ def normality_from_moments(stats: DataFrame) -> DataFrame:
 
 def normality_test(df: DataFrame, measures: Sequence[str] = ("bottle_cost", "bottle_retail")
                    ) -> DataFrame:
-    return normality_from_moments(measure_stats(df, measures))
+    return normality_from_moments(measure_stats(df, measures, cap_prob=None))
 
 
 def count_histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from decanter.operators.selection import exact_percentiles
+
 # The numeric measures of a clean sales line.
 SALES_MEASURES = ("pack", "bottle_ml", "bottle_cost", "bottle_retail", "bottles_sold",
                   "sale_dollars", "volume_liters")
@@ -57,16 +59,10 @@ def sales_profile(sales: DataFrame, measures: Sequence[str] = SALES_MEASURES) ->
 
 def describe_quartiles(df: DataFrame, measures: Sequence[str] = PRICE_MEASURES) -> DataFrame:
     """describe_columns plus exact interpolated 25th, 50th and 75th percentiles."""
-    aggs = []
-    for m in measures:
-        aggs += _describe_aggs(m)
-        aggs.append(F.percentile(F.col(m).cast("double"), F.array(*[F.lit(p) for p in
-                                                                   (0.25, 0.5, 0.75)]))
-                    .alias(f"{m}__q"))
-    row = df.agg(*aggs)
-    for m in measures:
-        row = row.withColumns({f"{m}__p25": F.col(f"{m}__q")[0], f"{m}__p50": F.col(f"{m}__q")[1],
-                               f"{m}__p75": F.col(f"{m}__q")[2]})
+    quartiles = exact_percentiles(df, measures, (0.25, 0.5, 0.75))
+    row = df.agg(*[a for m in measures for a in _describe_aggs(m)]).withColumns(
+        {f"{m}__{name}": F.lit(value).cast("double") for m in measures
+         for name, value in zip(("p25", "p50", "p75"), quartiles[m])})
     return unpivot_row(row, measures, ["n", "mean", "stddev", "min_value", "p25", "p50", "p75",
                                        "max_value"])
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from decanter.functions.geo import ring_area_centroid
 from decanter.functions.numeric import ratio
+from decanter.operators.joins import join_fixed
 from decanter.operators.spatial import locate_on_map
 from decanter.session import stored
 
@@ -156,7 +157,7 @@ def metric_histogram(metrics: DataFrame, bins: int = 10,
     long = metrics_long(metrics, names).where(F.col("value").isNotNull())
     bounds = long.groupBy("metric").agg(F.min("value").alias("lo"), F.max("value").alias("hi"),
                                         F.count(F.lit(1)).alias("cnt"))
-    joined = long.join(bounds, "metric")
+    joined = join_fixed(long, bounds, "metric")  # a row for each metric
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     raw_bin = F.floor(F.try_divide(F.col("value") - F.col("lo"), width)).cast("int")
     b = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
