@@ -307,8 +307,8 @@ def scan(text: Column) -> Column:
 def document_licenses(spark, tables: str) -> DataFrame:
     """Licences of every document, from short phrases alone and from full names and notices.
 
-    A phrase may be part of another licence's name, as in "CC BY-NC"; ``labels`` then has only
-    the licence that is named. The score is 1 where a phrase or name stands, else the largest
+    ``labels`` has those of the phrases and of the notices. A phrase may be part of another
+    licence's name, as in "CC BY-NC", which then gives both labels. The score is 1 where a phrase or name stands, else the largest
     covered part of a notice.
     """
     docs = spark.read.parquet(f"{tables}/documents.parquet")
@@ -320,6 +320,6 @@ def document_licenses(spark, tables: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
         F.array_min("phrases.start").alias("first_word"), F.array_max("phrases.start").alias("last_word"),
-        joined(F.col("phrases.label")).alias("base_labels"), joined(F.col("notices.label")).alias("labels"),
+        joined(F.col("phrases.label")).alias("base_labels"), joined(F.concat("phrases.label", "notices.label")).alias("labels"),
         F.when(F.size("phrases") > 0, 1.0).otherwise(
             F.least(F.lit(1.0), F.coalesce(F.array_max("notices.coverage"), F.lit(0.0)))).alias("score"))
