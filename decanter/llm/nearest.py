@@ -118,14 +118,14 @@ def nearest(vectors: DataFrame, is_query: Column, id_column: str = "vec_id", vec
 
     Vectors that are null, zero, hold null or non-finite components, or have another length
     than most take no part, nor do null ids. Equal vectors are compared once, and each keeps only
-    as many of its smallest ids as can be among the nearest.
+    as many of its smallest ids as can be among the nearest. Repeated rows count once.
     """
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"),
                           is_query.alias("is_query")).filter(
         F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
     size = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    rows = rows.filter(F.size("vector") == (size["size"] if size else 0))
+    rows = rows.filter(F.size("vector") == (size["size"] if size else 0)).distinct()
     sample = rows.select("vector").orderBy(F.xxhash64("id"), "id").limit(MAX_FIT_VECTORS).toArrow()
     fitted = _matrix(sample["vector"]) if size else np.zeros((0, 1))
     rotations = fit_rotations(fitted / np.sqrt((fitted ** 2).sum(axis=1, keepdims=True)))
