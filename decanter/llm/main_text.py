@@ -39,10 +39,10 @@ BOILERPLATE_NAMES = frozenset("""ad ads adbox adslot advert advertisement advert
     sponsored subscribe subscription toolbar widget""".split())
 #: Those of them that also name parts of an article, or what it is about.
 DOUBTFUL_NAMES = frozenset("""advertising alert banner consent dialog discussion header menu navigation notice notices
-    notification promotion recommended related replies reply respond search share sharing social sponsor
-    subscription""".split())
-#: A part with such a name is left out of an article if at least this much of its text is links.
-MOSTLY_LINKS = 0.5
+    notification promotion recommended related search share sharing social sponsor subscription""".split())
+#: A part with such a name is left out of an article if at least this much of its text is links, or
+#: if it is a box without a heading or a paragraph of this many characters.
+MOSTLY_LINKS, LONG_PARAGRAPH = 0.5, 250
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _QUALIFIERS = frozenset("has no with without".split())
 #: Points that an element starts with.
@@ -62,6 +62,9 @@ class _Node:
     doubtful: _Node | None = None
     chars: int = 0
     link_chars: int = 0
+    #: Whether it reads like a part of an article: it is or holds a heading or long paragraph, or is a
+    #: section or some words of a line.
+    chapter: bool = False
     #: An article whose name says that it is a comment, an advert or the like.
     minor: bool = False
 
@@ -159,6 +162,7 @@ def _blocks(page: str) -> list[_Block]:
             boilerplate = _is_boilerplate(name, match["rest"], parent)
             child = _Node(name, parent, parent.dropped or bool(boilerplate), _START.get(name, 0.0))
             child.doubtful = child if boilerplate is None else parent.doubtful
+            child.chapter = name in HEADINGS or name in INLINE or name in ("section", "header")
             child.minor = name == "article" and _named_boilerplate(name, match["rest"], False) is True
             turn(child, name in INLINE)
     add(page[at:])
@@ -170,15 +174,20 @@ def extract(page: str | None) -> str:
     """Main text of one page; see ``main_text``."""
     blocks = _blocks(page or "")
     for block in blocks:
-        part = block.node.doubtful
+        part, line = block.node.doubtful, block.node
+        if part:
+            while line.name in INLINE:
+                line = line.parent
+            chars = sum(len(" ".join(piece.split())) for piece in block.pieces)
         while part:
-            part.chars += sum(len(" ".join(piece.split())) for piece in block.pieces)
+            part.chars += chars
             part.link_chars += block.link_chars
+            part.chapter = part.chapter or line.name in HEADINGS or chars >= LONG_PARAGRAPH
             part = part.parent.doubtful
 
     def belongs(node: _Node) -> bool:
         part = node.doubtful
-        while part and part.link_chars < MOSTLY_LINKS * part.chars:
+        while part and part.chapter and part.link_chars < MOSTLY_LINKS * part.chars:
             part = part.parent.doubtful
         return part is None
 
@@ -233,7 +242,8 @@ def main_text(page: Column) -> Column:
 
     Elements that never belong to an article are left out by their name, class, id or role. Inside
     an article or main element, parts whose name may also be that of a chapter or title, such as
-    "discussion" or "header", are left out only if most of their text is links.
+    "discussion" or "header", are left out only if most of their text is links, or if they are
+    boxes without a heading or long paragraph.
     Each remaining paragraph gives its ancestors points for its length and commas, less the
     more of it is links. The element with most points is kept with those of its siblings that
     read like text; if it is part of an article or main element, all of that counts as one element.
