@@ -26,8 +26,9 @@ _UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhm
 
 
 def _words(text: Column) -> Column:
+    """Hashes of a text's words."""
     spaced = F.regexp_replace(F.lower(text), _UNSPACED, " $1 ")
-    return F.array_remove(F.split(spaced, r"[^\p{L}\p{N}]+"), "")
+    return F.transform(F.array_remove(F.split(spaced, r"[^\p{L}\p{N}]+"), ""), lambda word: F.xxhash64(word))
 
 
 def _seeded(texts: DataFrame, words: str, at: str, seeds: dict[int, tuple[int, ...]], span: int) -> DataFrame:
@@ -41,15 +42,17 @@ def _seeded(texts: DataFrame, words: str, at: str, seeds: dict[int, tuple[int, .
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
              item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
-    """Hits of benchmark items in texts: a row of ``docs`` in column ``row``, the ``item``,
-    the ``similarity`` and the word ``position`` in the text where the item would begin.
+    """Benchmark items in texts: the other columns of ``docs`` in ``row``, the ``item``, the largest
+    ``similarity`` and the smallest word ``position`` in the text where the item would begin.
 
     A hit is a seed that text and item share. Around it, ``WINDOW`` words (the whole item,
-    if shorter) are compared place by place, and ``SIMILARITY`` of them must be equal. A
-    passage gives many hits. Items of fewer than ``SPAN`` words must stand there whole and
-    unchanged; the shorter they are, the more texts hold them by chance. Case and punctuation
-    don't count, and in scripts without spaces each letter is a word. Null and empty texts have
-    no hits.
+    if shorter) are compared place by place, and ``SIMILARITY`` of them must be equal.
+    Items of fewer than ``SPAN`` words must stand there whole and unchanged; the shorter they
+    are, the more texts hold them by chance. Case and punctuation don't count, and in scripts
+    without spaces each letter is a word. Null and empty texts have no hits.
+
+    Equal windows of the benchmark are compared once, whatever number of places and items has
+    them, so repeated words and common phrases cost no more than others.
     """
     items = (benchmark.select(F.col(item_column).alias("item"), _words(F.col(item_text_column)).alias("item_words"))
              .filter(F.size("item_words") > 0).distinct())
@@ -60,34 +63,38 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
     # A short item is one seed of all its words, numbered by their count. Hashes skip the words it lacks.
     whole = items.filter(length < SPAN).withColumn("item_at", F.lit(0)).withColumn(
         "seed", F.xxhash64(-length, *(F.get("item_words", F.lit(k)) for k in range(SPAN - 1))))
-    seeds = stored(_seeded(items, "item_words", "item_at", spaced, SPAN).unionByName(whole).select(
-        "seed", "item", "item_at", F.when(length < SPAN, 0).otherwise(begin).cast("int").alias("begin"),
-        F.transform(F.slice("item_words", F.when(length < SPAN, 1).otherwise(begin + 1).cast("int"), width),
-                    lambda word: F.xxhash64(word)).alias("window")), "benchmark-seeds")
+    places = _seeded(items, "item_words", "item_at", spaced, SPAN).unionByName(whole).withColumn(
+        "begin", F.when(length < SPAN, 0).otherwise(begin).cast("int")).select(
+        "seed", "item", "begin", (F.col("item_at") - F.col("begin")).alias("into"),
+        F.slice("item_words", F.col("begin") + 1, width).alias("window")).withColumn(
+        "key", F.xxhash64("seed", "into", "window"))
+    members = stored(places.groupBy("key", "item").agg(F.max("begin").alias("begin")), "benchmark-places")
+    seeds = stored(places.select("key", "seed", "into", "window").dropDuplicates(["key"]), "benchmark-seeds")
     size = F.size("window")
     short = {-n: tuple(range(n)) for n, in seeds.filter(size < SPAN).select(size).distinct().collect()}
-    texts = docs.select(F.struct("*").alias("row"), _words(F.col(text_column)).alias("words"))
+    row = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != text_column))
+    texts = docs.select(row.alias("row"), _words(F.col(text_column)).alias("words"))
     slices = -(-seeds.count() // MAX_BROADCAST_SEEDS) or 1
     found = None
     for number in range(slices):
-        part = seeds.filter(F.pmod(F.xxhash64("seed", "item", "item_at"), F.lit(slices)) == number)
+        part = seeds.filter(F.pmod(F.col("key"), F.lit(slices)) == number)
         for kinds, span in ((spaced, SPAN), (short, -max(short, default=0))):
             if kinds:
                 hits = _seeded(texts, "words", "at", kinds, span).join(F.broadcast(part), "seed")
                 found = hits if found is None else found.union(hits)
 
-    shift = F.col("at") - F.col("item_at")
-    equal = F.aggregate(F.sequence(F.lit(0), size - 1), F.lit(0), lambda n, k: n + F.when(
-        F.xxhash64(F.get("words", k + F.col("begin") + shift)) == F.get("window", k), 1).otherwise(0))
-    # A generated column keeps the comparison out of the join's condition, which otherwise
-    # copies a text's words for each of its positions.
-    return (found.select("row", "item", shift.alias("position"), F.explode(F.array(equal / size)).alias("similarity"))
-            .filter(F.col("similarity") >= SIMILARITY))
+    start = F.col("at") - F.col("into")
+    # Written out, so that Spark compiles it and no text's words are copied for a hit.
+    equal = sum(F.coalesce((F.get("words", start + k) == F.get("window", F.lit(k))).cast("int"), F.lit(0)) for k in range(WINDOW))
+    return (found.select("row", "key", start.alias("start"), F.explode(F.array(equal / size)).alias("similarity"))
+            .filter(F.col("similarity") >= SIMILARITY)
+            .groupBy("row", "key").agg(F.max("similarity").alias("similarity"), F.min("start").alias("start"))
+            .join(members, "key").groupBy("row", "item")
+            .agg(F.max("similarity").alias("similarity"), F.min(F.col("start") - F.col("begin")).alias("position")))
 
 
 def contaminated_documents(spark, tables: str) -> DataFrame:
     """Documents that hold passages of the benchmark, with each item found in them."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     hits = overlaps(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return (hits.groupBy(F.col("row.doc_id").alias("doc_id"), F.col("item").alias("item_id"))
-            .agg(F.max("similarity").alias("similarity"), F.min("position").alias("first_position")))
+    return hits.select("row.doc_id", F.col("item").alias("item_id"), "similarity", F.col("position").alias("first_position"))

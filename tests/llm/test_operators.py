@@ -44,6 +44,17 @@ def test_chapters_and_titles_stay_whatever_their_names():
     assert main_text.extract(page) == "Title Earlier work Some. We discuss, see there. Sold End."
 
 
+def test_notices_adverts_and_replies_within_an_article_are_left_out(spark):
+    boxes = "notice banner sponsor replies share social related alert promotion".split()
+    page = "<article><h1>Title</h1><p>Some text.</p>{}<p>End.</p></article>".format(
+        "".join(f"<div class='{name}'><p>Words of a {name}, no links</p></div>" for name in boxes))
+    chapter = "<article><div class='social'><h2>Social life</h2><p>Text.</p></div><div id='related'><p>{0}</p></div></article>"
+    pages = spark.createDataFrame([(1, page), (2, chapter.format("Long text. " * 30)), (3, None), (3, None)], "id int, html string")
+    found = pages.select("id", main_text.main_text(F.col("html")).alias("text")).collect()
+    assert sorted(map(tuple, found)) == [
+        (1, "Title Some text. End."), (2, "Social life Text. " + ("Long text. " * 30).strip()), (3, ""), (3, "")]
+
+
 def test_text_beside_an_article_belongs_to_it():
     text = "A long sentence, with commas, that goes on for quite a while."
     page = f"""<body><div><h1>Title</h1><article><p>{text}</p><p>{text}</p><p>{text}</p></article><p>Between.</p>
@@ -142,6 +153,43 @@ def test_benchmark_passages_are_found_despite_changed_words(spark):
     assert decontamination.overlaps(_texts(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_a_repeated_word_costs_no_more_than_others(spark):
+    benchmark = spark.createDataFrame([(i, "a " * 200) for i in range(20)] + [(99, "b c " * 8)], "item_id long, text string")
+    hits = decontamination.overlaps(_texts(spark, ["a " * 40_000, "c b " * 6, "a " * 15]), benchmark).collect()
+    assert sorted((r.row.doc_id, r["item"], r.similarity) for r in hits) == [*((0, i, 1.0) for i in range(20)), ]
+
+
+def test_overlaps_equal_a_search_at_every_place(spark):
+    choose = random.Random(9)
+    words = [f"w{i}" for i in range(12)]
+    items = [choose.choices(words, k=n) for n in (3, 8, 15, 25)]
+    texts = [choose.choices(words, k=60) for _ in range(40)]
+    for text in texts[::2]:
+        item = list(choose.choice(items))
+        if len(item) > 8:
+            item[choose.randrange(len(item))] = "other"
+        text[20:20 + len(item)] = item
+
+    def overlap(text, item):
+        """Whether some place shares a seed with the item and 0.8 of the window around it."""
+        if len(item) < 8:
+            return any(text[i:i + len(item)] == item for i in range(len(text)))
+        width = min(len(item), 20)
+        for at in range(len(text) - 7):
+            for place in range(len(item) - 7):
+                if any(all(text[at + k] == item[place + k] for k in seed) for seed in decontamination.SEEDS):
+                    begin = max(0, min(place - (width - 8) // 2, len(item) - width))
+                    same = sum(0 <= k + at - place < len(text) and text[k + at - place] == item[k] for k in range(begin, begin + width))
+                    if same >= 0.8 * width:
+                        return True
+        return False
+
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    hits = decontamination.overlaps(_texts(spark, [" ".join(t) for t in texts]), benchmark).collect()
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if overlap(text, item)}
+    assert {(r.row.doc_id, r["item"]) for r in hits} == expected and len(expected) >= 15
+
+
 def test_short_and_unspaced_benchmark_items_are_found(spark):
     benchmark = spark.createDataFrame([(1, "Who was first?"), (2, "天空为什么是蓝色的"), (3, "Alone"), (4, "two three four five")],
                                       "item_id long, text string")
@@ -196,6 +244,16 @@ def test_like_licences_are_told_apart(spark):
     assert {text: ",".join(sorted(set(labels))) for text, labels in found} == expected
 
 
+def test_labels_of_phrases_stay_beside_those_of_notices(spark, tmp_path):
+    texts = ["Licensed under CC BY-NC 4.0", "apache license and ISC", "nothing", None, ""]
+    _texts(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in license_scan.document_licenses(spark, str(tmp_path)).collect()}
+    assert (rows[0].base_labels, rows[0].labels, rows[0].n_base, rows[0].first_word) == ("cc-by", "cc-by,cc-by-nc", 1, 2)
+    for row in rows.values():
+        assert set(row.base_labels.split(",")) - {""} <= set(row.labels.split(",")) and 0 <= row.score <= 1
+    assert rows[3].n_words == 0 and rows[2].first_word is None
+
+
 def test_neighbours_are_those_of_brute_force(spark):
     random_numbers = np.random.default_rng(4)
     vectors = random_numbers.normal(size=(900, 32)).astype(np.float32)
@@ -214,6 +272,8 @@ def test_neighbours_are_those_of_brute_force(spark):
         hits += len(set(best) & set(mine))
         assert len(mine) == 5 and (query not in (50, 100) or mine == best)
     assert hits >= 0.9 * 90 and {r.query_id for r in found} == set(range(0, 900, 50))
+    again = nearest.nearest(table.union(table.filter("vec_id IN (0, 51)")), F.col("vec_id") % 50 == 0)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, found))
     few = nearest.nearest(table.filter("vec_id < 3 OR vec_id >= 900"), F.col("vec_id") == 0).collect()
     assert {r.vec_id for r in few} == {1, 2} and nearest.nearest(table.limit(0), F.lit(True)).count() == 0
 

@@ -42,6 +42,14 @@ def test_pipeline_keeps_columns_and_good_documents(spark, small_dir, tmp_path):
         assert stage(spark, none, str(tmp_path)).count() == 0
 
 
+def test_a_column_named_as_a_result_keeps_its_values(spark):
+    docs = spark.createDataFrame([(i, text, lang, "host", "as it came") for i in range(20) for text, lang in (
+        ("the river and the hill are near the town", "en"), ("der fluss und die berge sind nahe der stadt", "de"))],
+        "doc_id long, text string, lang string, source string, language string")
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r.language for r in kept.collect()} == {"as it came"}
+
+
 def test_one_row_of_each_group_of_copies_stays_whatever_the_ids(spark):
     a, b, c = (" ".join(f"{letter}{i}" for i in range(50)) for letter in "abc")
     rows = [(3, a), (5, a), (1, b), (3, b), (None, b), (None, c), (None, c), (7, None), (7, None)]
