@@ -20,8 +20,9 @@ LEAST_QUALITY = 0.3
 def identify_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that are in no known language."""
     model = language_id.fit(docs)
-    known = language_id.identify(docs, model, F.col("text"), host=F.col("source"))
-    return known.filter(F.col("language") != language_id.UNKNOWN).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"))  # so that no column clashes with the result
+    known = language_id.identify(rows, model, F.col("row.text"), host=F.col("row.source"))
+    return known.filter(F.col("language") != language_id.UNKNOWN).select("row.*")
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -59,8 +60,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
     key = F.xxhash64("text")  # also names documents without an id
-    hits = decontamination.overlaps(docs.select("doc_id", "text"), spark.read.parquet(f"{tables}/benchmark.parquet"))
-    found = stored(hits.select(F.col("row.doc_id").alias("id"), F.xxhash64("row.text").alias("key")).distinct(), "leaks")
+    texts = docs.select(F.col("doc_id").alias("id"), key.alias("key"), "text")
+    hits = decontamination.overlaps(texts, spark.read.parquet(f"{tables}/benchmark.parquet"))
+    found = stored(hits.select("row.*").distinct(), "leaks")
     return docs.join(found, docs.doc_id.eqNullSafe(found.id) & (key == found.key), "left_anti")
 
 
