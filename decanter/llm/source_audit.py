@@ -23,7 +23,7 @@ LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 SHARE_UNIT = 1_000_000_000
 #: Different terms, added up over texts, that a task counts before it passes them on.
-MAX_COUNTED = 400_000
+MAX_COUNTED = 1_000_000
 #: Terms and groups whose counts meet in one block, and the one-hot columns of a single product.
 BLOCK_TERMS, BLOCK_GROUPS, MAX_COLUMNS = 8192, 32, 4096
 
@@ -34,14 +34,12 @@ _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 els
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[tuple[str, str], tuple[Counter, Counter]] = {}
 
-    def table() -> pa.RecordBatch:
-        rows = [(lang, source, term, n, texts[term]) for (lang, source), (terms, texts) in counts.items()
-                for term, n in terms.items()]
-        columns = [*zip(*rows)] or [()] * 5
-        kinds = (pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64())
-        arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds)]
-        arrays[2] = arrays[2].cast(pa.string())
-        return pa.RecordBatch.from_arrays(arrays, ["lang", "source", "term", "count", "documents"])
+    def table() -> pa.Table:
+        parts = [pa.table([pa.repeat(lang, len(terms)), pa.repeat(source, len(terms)),
+                           pa.array([*terms], pa.binary()).cast(pa.string()), pa.array([*terms.values()], pa.int64()),
+                           pa.array([texts[term] for term in terms], pa.int64())],
+                          ["lang", "source", "term", "count", "documents"]) for (lang, source), (terms, texts) in counts.items()]
+        return pa.concat_tables(parts)
 
     held = 0
     for batch in batches:
@@ -53,10 +51,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts.update(different)
             held += len(different)
             if held > MAX_COUNTED:
-                yield table()
+                yield from table().to_batches()
                 counts.clear()
                 held = 0
-    yield table()
+    if counts:
+        yield from table().to_batches()
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
@@ -133,20 +132,21 @@ def divergence(docs: DataFrame) -> DataFrame:
     ``LEAST_DOCUMENTS`` documents of the language hold them.
     """
     docs = docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text")))
-    counts = stored(term_counts(docs), "term-counts")
-    kept = stored(counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"), F.sum("documents").alias("documents"))
-                  .filter(F.col("documents") >= LEAST_DOCUMENTS).drop("documents"), "kept-terms")
-    entries = counts.drop("documents").join(kept, ["lang", "term"])
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total"))
-    totals = entries.groupBy("lang", "source").agg(F.sum("count").alias("total"))
-    numbered = Window.partitionBy("lang").orderBy("source")
-    groups = (docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
-              .na.fill(0, ["total", "terms", "lang_total"]).withColumn("place", F.row_number().over(numbered) - 1))
-    groups = stored(groups.withColumn("absent", _share(F.lit(0), "total", "terms")), "groups")
-    groups = groups.withColumn("block", F.floor(F.col("place") / BLOCK_GROUPS).cast("int"))
+    same_term = Window.partitionBy("lang", "term")
+    entries = stored(term_counts(docs).select(
+        "lang", "source", "term", "count", F.sum("count").over(same_term).alias("lang_count"),
+        F.sum("documents").over(same_term).alias("documents"), (F.min("source").over(same_term) == F.col("source")).alias("first"))
+        .filter(F.col("documents") >= LEAST_DOCUMENTS).drop("documents"), "kept-terms")
+    totals = entries.groupBy("lang", "source").agg(F.sum("count").alias("total"), F.count_if("first").alias("first"))
+    sources = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").na.fill(0)
+    langs = sources.groupBy("lang").agg(F.sum("first").alias("terms"), F.sum("total").alias("lang_total"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
+    groups = sources.drop("first").join(langs, "lang").withColumns(
+        {"place": place, "absent": _share(F.lit(0), "total", "terms")}).withColumn(
+        "block", F.floor(F.col("place") / BLOCK_GROUPS).cast("int"))
     groups = stored(groups.join(groups.groupBy("lang").agg(F.max("block").alias("last_block")), "lang").withColumn(
         "parts", F.greatest(F.lit(1), F.ceil(F.col("terms") / BLOCK_TERMS)).cast("int")), "groups")
-    entries = stored(entries.join(groups, ["lang", "source"]).withColumn("share", _share("count", "total", "terms")), "entries")
+    entries = entries.join(groups.toDF(*groups.columns), ["lang", "source"]).withColumn("share", _share("count", "total", "terms"))
 
     def dealt(rows: DataFrame, part: Column) -> DataFrame:
         """Each row once for every block of groups that its own block meets."""
