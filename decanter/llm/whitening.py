@@ -233,7 +233,8 @@ def fit(points: DataFrame, vector_column: str, components: int = 16) -> Whitenin
         return None
     parts = -(-rows // TASK_VECTORS)
     # The hash may leave a part without vectors; no step needs all of them.
-    spectra = (points.withColumn("part", F.pmod(F.xxhash64("x"), F.lit(parts))).groupBy("part")
+    spectra = (points.withColumn("part", F.pmod(F.xxhash64("x"), F.lit(parts)))
+               .repartition(parts, "part").groupBy("part")  # as many tasks as parts, however small
                .applyInArrow(_spectrum_of_vectors, _SPECTRUM_DDL))
     while parts > 1:
         parts = -(-parts // TASK_SPECTRA)
