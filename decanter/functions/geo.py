@@ -75,42 +75,25 @@ def ring_edges(ring: Column) -> Column:
     return F.when(n >= 2, F.sequence(F.lit(0), n - 2)).otherwise(F.array().cast("array<int>"))
 
 
-def on_ring(ring: Column, x: Column, y: Column) -> Column:
-    """True when (x, y) lies on an edge of the ring (zero cross product, inside the segment's box)."""
-    def on_edge(i):
-        a, b = _edge_at(ring, i)
-        ax, ay, bx, by = a["lon"], a["lat"], b["lon"], b["lat"]
-        cross = (bx - ax) * (y - ay) - (by - ay) * (x - ax)
-        return ((cross == 0) & (x >= F.least(ax, bx)) & (x <= F.greatest(ax, bx))
-                & (y >= F.least(ay, by)) & (y <= F.greatest(ay, by)))
-    return F.exists(ring_edges(ring), on_edge)
-
+def on_edge(a: Column, b: Column, x: Column, y: Column) -> Column:
+    """True when (x, y) lies on the edge (zero cross product, inside the segment's box)."""
+    ax, ay, bx, by = a["lon"], a["lat"], b["lon"], b["lat"]
+    cross = (bx - ax) * (y - ay) - (by - ay) * (x - ax)
+    return ((cross == 0) & (x >= F.least(ax, bx)) & (x <= F.greatest(ax, bx))
+            & (y >= F.least(ay, by)) & (y <= F.greatest(ay, by)))
 
-def inside_ring(ring: Column, x: Column, y: Column) -> Column:
-    """Even-odd ray casting: True when (x, y) is inside the closed ring.
 
-    Points exactly on an edge may go either way; combine with `on_ring` where the
-    border matters.
-    """
-    def crosses(i):
-        a, b = _edge_at(ring, i)
-        ax, ay, bx, by = a["lon"], a["lat"], b["lon"], b["lat"]
-        straddles = (ay > y) != (by > y)
-        x_at = (bx - ax) * (y - ay) / F.when(by != ay, by - ay) + ax
-        return straddles & (x < x_at)
-    return (F.size(F.filter(ring_edges(ring), crosses)) % 2) == 1
+def crosses_ray(a: Column, b: Column, x: Column, y: Column) -> Column:
+    """True when the edge crosses the ray from (x, y) towards larger x."""
+    ax, ay, bx, by = a["lon"], a["lat"], b["lon"], b["lat"]
+    straddles = (ay > y) != (by > y)
+    x_at = (bx - ax) * (y - ay) / F.when(by != ay, by - ay) + ax
+    return straddles & (x < x_at)
 
 
-def strictly_inside_polygon(rings: Column, x: Column, y: Column) -> Column:
-    """Strictly inside a polygon given as rings (outer first, then holes).
-
-    Inside the outer ring and not on it, and for every hole neither inside nor on it.
-    """
-    outer = F.element_at(rings, 1)
-    holes = F.slice(rings, 2, F.greatest(F.size(rings), F.lit(0)))
-    in_outer = inside_ring(outer, x, y) & ~on_ring(outer, x, y)
-    clear_of_holes = F.forall(holes, lambda h: ~inside_ring(h, x, y) & ~on_ring(h, x, y))
-    return F.coalesce(in_outer & clear_of_holes, F.lit(False))
+def on_ring(ring: Column, x: Column, y: Column) -> Column:
+    """True when (x, y) lies on an edge of the ring."""
+    return F.exists(ring_edges(ring), lambda i: on_edge(*_edge_at(ring, i), x, y))
 
 
 def on_polygon_border(rings: Column, x: Column, y: Column) -> Column:

@@ -63,6 +63,28 @@ def _inside(ring, x, y):
     return c
 
 
+def test_detailed_borders_are_cut_to_cells(spark):
+    def around(x, y, size, corners):
+        ring = [(x + size * r * math.cos(t), y + size * r * math.sin(t)) for t, r in (
+            (2 * math.pi * k / corners, 1 + 0.2 * math.sin(31 * k) + 0.3 * math.sin(k / 50)) for k in range(corners))]
+        return [*ring, ring[0]]
+
+    # Made-up regions: a rugged island with two lakes, and one across several cells beside it.
+    regions = {"a": [around(0.03, 0.02, 0.5, 3000), around(0.1, 0.1, 0.05, 400), around(-0.2, 0, 0.08, 7)],
+               "b": [around(2, 0, 0.31, 5)]}
+    polygons = spark.createDataFrame([(name, [[{"lon": x, "lat": y} for x, y in ring] for ring in rings])
+                                      for name, rings in regions.items()], "region string, rings array<array<struct<lon:double,lat:double>>>")
+    cells = spatial.border_cells(polygons, ["region"]).selectExpr("size(border.edges) AS n").collect()
+    assert max(row.n for row in cells) < 600
+    rnd = random.Random(4)
+    pts = [(i, rnd.uniform(-1, 2.6), rnd.uniform(-1, 1)) for i in range(3000)]
+    found = {(r.region, r.id) for r in spatial.points_in_region(
+        spark.createDataFrame(pts, "id int, lon double, lat double"), polygons, region="region").collect()}
+    expected = {(name, i) for name, rings in regions.items() for i, x, y in pts
+                if sum(_inside(ring, x, y) for ring in rings) % 2}
+    assert found == expected and len(expected) > 300
+
+
 def test_containment_equals_brute_force(spark):
     rnd = random.Random(3)
     ring = [(math.cos(t) * (1 + 0.3 * math.sin(5 * t)), math.sin(t) * (1 + 0.3 * math.sin(5 * t)))
