@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decanter.functions.dates import in_years, year_range
-from decanter.operators.joins import join_fixed
 
 
 def project_columns(df: DataFrame, keep: Sequence[str] | None = None,
@@ -39,11 +38,6 @@ def filter_nulls(df: DataFrame, cols: Sequence[str], keep: str = "complete") ->
     raise ValueError(f"unknown keep {keep!r}")
 
 
-def filter_date_range(df: DataFrame, start: str, end: str, column: str = "sale_date") -> DataFrame:
-    """Inclusive date range, written as literal bounds so Parquet statistics can prune."""
-    return df.where(F.col(column).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-
-
 def filter_years(df: DataFrame, years, column: str = "sale_date") -> DataFrame:
     """One year, an inclusive (first, last) range, or a list of years, as date ranges."""
     if isinstance(years, int):
@@ -75,23 +69,3 @@ def sort_limit(df: DataFrame, keys: Sequence[str], n: int | None = None) -> Data
     """Ascending multi-key sort, optionally the first ``n`` rows (a distributed top-n)."""
     out = df.orderBy(*keys)
     return out.limit(n) if n is not None else out
-
-
-def date_parts(df: DataFrame, column: str = "sale_date") -> DataFrame:
-    """Adds year and month of a date column."""
-    return df.withColumns({"year": F.year(column), "month": F.month(column)})
-
-
-def restrict_to_top(df: DataFrame, limits: Mapping[str, int], measure: str = "bottles_sold"
-                    ) -> DataFrame:
-    """Rows whose key is among the top ``k`` by ``measure`` for every (key, k) in ``limits``.
-
-    Each ranking uses the unfiltered input; the k-row key lists are broadcast
-    into semi joins.
-    """
-    out = df
-    for key, k in limits.items():
-        top = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum(measure).alias("_t"))
-               .orderBy(F.desc("_t"), F.asc(key)).limit(k).select(key))
-        out = join_fixed(out, top, key, "left_semi")
-    return out

@@ -7,6 +7,7 @@ model parameters and scores come back to the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from decanter.operators.selection import kth_smallest
+from decanter.session import stored
+
 FOREST_TREES = 100
 FOREST_SEED = 42
 
@@ -70,18 +74,23 @@ def holdout_split(df: DataFrame, keys: Sequence[str], test_fraction: float = 0.2
                   seed: int = FOREST_SEED) -> DataFrame:
     """Adds ``split``: exactly ceil(test_fraction * n) rows 'test', the rest 'train'.
 
-    Rows are ordered by a seeded hash of their keys, so the split depends only on
-    the keys and the seed. Meant for aggregated series (one row per period): the
-    ordering window spans the whole, small, input.
+    The rows with the smallest seeded hashes of their keys are the test rows, so the split depends
+    only on the keys and the seed. The last of these hashes is searched for, not sorted for, so
+    tables may have any size; only rows that share it are put in order.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
-    whole = Window.partitionBy()
-    ordered = Window.orderBy(h, *keys)
-    with_rank = df.withColumn("_n", F.count(F.lit(1)).over(whole)) \
-                  .withColumn("_r", F.row_number().over(ordered))
-    n_test = F.ceil(F.col("_n") * F.lit(test_fraction) - F.lit(1e-9))
-    return with_rank.withColumn("split", F.when(F.col("_r") <= n_test, F.lit("test"))
-                                .otherwise(F.lit("train"))).drop("_n", "_r")
+    rows = stored(df.withColumn("_place", F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])), "holdout")
+    n_test = math.ceil(rows.count() * test_fraction - 1e-9)
+    if not n_test:
+        return rows.drop("_place").withColumn("split", F.lit("train"))
+    place = F.col("_place")
+    last = F.lit(kth_smallest(rows, {"_place": [n_test - 1]})["_place", n_test - 1])
+    before, equal = rows.agg(F.count_if(place < last), F.count_if(place == last)).first()
+    split = F.when(place <= last, "test").otherwise("train")
+    if before + equal == n_test:
+        return rows.withColumn("split", split).drop("_place")
+    order = F.row_number().over(Window.partitionBy("_place").orderBy(*keys))
+    shared = rows.where(place == last).withColumn("split", F.when(order <= n_test - before, "test").otherwise("train"))
+    return rows.where(place != last).withColumn("split", split).unionByName(shared).drop("_place")
 
 
 def regression_metrics(df: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:

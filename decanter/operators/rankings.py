@@ -101,15 +101,3 @@ def top_n_per_group(df: DataFrame, group_keys, item_key: str, measure: str,
     w = Window.partitionBy(*group_keys).orderBy(F.desc(measure), F.asc(item_key))
     ranked = df.withColumn("rank", F.row_number().over(w))
     return ranked if n is None else ranked.where(F.col("rank") <= n)
-
-
-def share_of_group(df: DataFrame, group_keys, measure: str) -> DataFrame:
-    """Adds the group total (``group_total``) and each row's percentage of it (``share_pct``).
-
-    The group totals are computed by an aggregation and joined back, so a group
-    with very many rows is never gathered into one task.
-    """
-    totals = df.groupBy(*group_keys).agg(F.sum(measure).alias("group_total"))
-    joined = df.join(totals, list(group_keys), "inner")
-    return joined.withColumn("share_pct", 100.0 * F.try_divide(
-        F.col(measure).cast("double"), F.col("group_total").cast("double")))

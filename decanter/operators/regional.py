@@ -14,8 +14,8 @@ from decanter.operators.spatial import locate_on_map
 from decanter.session import stored
 
 COUNTY_METRICS = ("n_stores", "sales_per_store_musd", "liters_per_person", "yearly_sales_musd")
-PERIOD_START, PERIOD_END = "2014-01-01", "2023-12-31"
-PERIOD_YEARS = 10
+#: First and last year of the county study.
+STUDY_YEARS = (2014, 2023)
 
 
 def clean_population(raw: DataFrame, state: str = "Plainsland") -> DataFrame:
@@ -32,20 +32,21 @@ def clean_population(raw: DataFrame, state: str = "Plainsland") -> DataFrame:
                                                  population.alias("population"))
 
 
-def in_period(date_col: str = "sale_date", start: str = PERIOD_START, end: str = PERIOD_END):
-    return F.col(date_col).between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+def in_period(years: tuple[int, int] = STUDY_YEARS, date_col: str = "sale_date"):
+    """Whether a date lies in the first to last year, as a range that reaches the scan."""
+    return F.col(date_col).between(F.lit(f"{years[0]:04}-01-01").cast("date"), F.lit(f"{years[1]:04}-12-31").cast("date"))
 
 
-def county_sales(sales: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
+def county_sales(sales: DataFrame, years: tuple[int, int] = STUDY_YEARS) -> DataFrame:
     """Sales of the period with county upper-cased; NULL counties left out."""
-    return (sales.where(in_period("sale_date", start, end) & F.col("county").isNotNull())
+    return (sales.where(in_period(years) & F.col("county").isNotNull())
             .withColumn("county", F.upper("county")))
 
 
-def county_summary(sales: DataFrame, n_years: int = PERIOD_YEARS, start: str = PERIOD_START,
-                   end: str = PERIOD_END) -> DataFrame:
-    """Per county: exact distinct stores, dollars, litres, and both per year over n_years."""
-    agg = county_sales(sales, start, end).groupBy("county").agg(
+def county_summary(sales: DataFrame, years: tuple[int, int] = STUDY_YEARS) -> DataFrame:
+    """Per county: exact distinct stores, dollars, litres, and both per year of the period."""
+    n_years = years[1] - years[0] + 1
+    agg = county_sales(sales, years).groupBy("county").agg(
         F.countDistinct("store_name").alias("n_stores"),
         F.sum("sale_dollars").alias("total_dollars"),
         F.sum("volume_liters").alias("total_liters"))
@@ -87,10 +88,10 @@ def location_verdicts(points: DataFrame, sales: DataFrame, boundaries: DataFrame
             .select("store_name", "lon", "lat", "invoice_county", "map_county", verdict.alias("verdict")))
 
 
-def approx_county_store_counts(sales: DataFrame, rsd: float = 0.01, start: str = PERIOD_START,
-                               end: str = PERIOD_END) -> DataFrame:
+def approx_county_store_counts(sales: DataFrame, rsd: float = 0.01,
+                               years: tuple[int, int] = STUDY_YEARS) -> DataFrame:
     """Per county: HyperLogLog++ estimate of distinct store names, in bounded memory."""
-    return (county_sales(sales, start, end).groupBy("county")
+    return (county_sales(sales, years).groupBy("county")
             .agg(F.approx_count_distinct("store_name", rsd).cast("long").alias("approx_stores")))
 
 
@@ -175,10 +176,10 @@ def metric_histogram(metrics: DataFrame, bins: int = 10,
                        upper.alias("upper"), F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
-def yearly_sales_per_capita(sales: DataFrame, population: DataFrame, start: str = PERIOD_START,
-                            end: str = PERIOD_END) -> DataFrame:
+def yearly_sales_per_capita(sales: DataFrame, population: DataFrame,
+                            years: tuple[int, int] = STUDY_YEARS) -> DataFrame:
     """Dollars and litres per resident for each (county, year) of the period."""
-    per_year = county_sales(sales, start, end).groupBy(
+    per_year = county_sales(sales, years).groupBy(
         "county", F.year("sale_date").alias("year")).agg(
         F.sum("sale_dollars").alias("total_dollars"), F.sum("volume_liters").alias("total_liters"))
     joined = per_year.join(population, "county", "inner")

@@ -13,7 +13,6 @@ from decanter.sources.sinks import report_sink
 
 FIRST_YEAR, LAST_YEAR = trends.TREND_FIRST_YEAR, trends.TREND_LAST_YEAR
 FORECAST_FIRST_YEAR, FORECAST_LAST_YEAR = 2013, 2023
-FORECAST_PERIOD = {"year": 2024, "quarter": 4, "month": 12}
 
 
 def monthly_sales(spark: SparkSession, base: str, first_year: int = FIRST_YEAR,
@@ -106,23 +105,25 @@ def sales_trend_report(spark: SparkSession, base: str, out_dir: str | None = Non
     return union
 
 
-def _monthly_series(sales: DataFrame) -> DataFrame:
-    monthly = trends.monthly_sales(sales, FORECAST_FIRST_YEAR, FORECAST_LAST_YEAR)
+def _monthly_series(sales: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    monthly = trends.monthly_sales(sales, first_year, last_year)
     return monthly.select(F.col("year").cast("int").alias("year"),
                           F.col("month").cast("int").alias("month"),
                           quarter_of_month(F.col("month")).alias("quarter"), "total_dollars")
 
 
-def monthly_holdout_split(spark: SparkSession, base: str) -> DataFrame:
-    """Monthly series 2013-2023 with a seeded 80/20 split (exactly ceil(0.2 n) test months)."""
-    series = _monthly_series(inputs.clean_sales(spark, base))
+def monthly_holdout_split(spark: SparkSession, base: str, first_year: int = FORECAST_FIRST_YEAR,
+                          last_year: int = FORECAST_LAST_YEAR) -> DataFrame:
+    """Monthly series of the years with a seeded 80/20 split (exactly ceil(0.2 n) test months)."""
+    series = _monthly_series(inputs.clean_sales(spark, base), first_year, last_year)
     return models.holdout_split(series, ["year", "month"]).select(
         "year", "month", "quarter", "total_dollars", "split")
 
 
-def monthly_sales_forecast(spark: SparkSession, base: str) -> DataFrame:
-    """Random-forest forecast of monthly dollars: holdout scores and December 2024."""
-    split = monthly_holdout_split(spark, base)
-    out = models.forecast_with_holdout(spark, split, ["year", "quarter", "month"],
-                                       "total_dollars", FORECAST_PERIOD)
-    return out.withColumnRenamed("forecast", "forecast_2024_12")
+def monthly_sales_forecast(spark: SparkSession, base: str, first_year: int = FORECAST_FIRST_YEAR,
+                           last_year: int = FORECAST_LAST_YEAR, year: int = 2024, month: int = 12) -> DataFrame:
+    """Random-forest forecast of monthly dollars: holdout scores and the month asked for."""
+    split = monthly_holdout_split(spark, base, first_year, last_year)
+    out = models.forecast_with_holdout(spark, split, ["year", "quarter", "month"], "total_dollars",
+                                       {"year": year, "quarter": (month + 2) // 3, "month": month})
+    return out.withColumnRenamed("forecast", f"forecast_{year}_{month:02}")
