@@ -29,7 +29,7 @@ class Stopped(Exception):
     pass
 
 
-@pytest.mark.parametrize("write", range(1, 7))
+@pytest.mark.parametrize("write", range(1, 8))
 def test_a_merge_stopped_at_any_write_can_be_repeated(spark, tmp_path, monkeypatch, write):
     table, whole = str(tmp_path / "stopped"), str(tmp_path / "whole")
     first, newer = raw_lines(spark, FIRST), raw_lines(spark, NEWER)
