@@ -3,12 +3,14 @@ vandalism regression."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from decanter.operators.models import least_squares_2
+from decanter.session import stored
 
 
 def county_activity(raw: DataFrame) -> DataFrame:
@@ -31,20 +33,52 @@ def ewma(df: DataFrame, keys: Sequence[str], order: str, cols: dict,
          span: float = 3.0) -> DataFrame:
     """Adjusted exponentially weighted mean of each column along ``order`` within ``keys``.
 
-    y[t] = sum(r^i x[t-i]) / sum(r^i) with r = 1 - 2 / (span + 1), i counting rows.
-    Each value folds its series from the start, so series should be short (years or
-    months of a group). ``cols`` maps input -> output name.
+    y[t] = sum(r^i x[t-i]) / sum(r^i) with r = 1 - 2 / (span + 1), i counting rows; rows without
+    a value add to neither sum. ``cols`` maps input -> output name.
+
+    The work is linear in the rows, and a long series is spread over many tasks: rows are numbered
+    by range, summed within blocks, and each block passes its decayed sums on to the next ones.
     """
     r = 1 - 2 / (span + 1)
-    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    out = {}
-    for src, name in cols.items():
-        xs = F.collect_list(F.col(src).cast("double")).over(w)
-        acc = F.aggregate(xs, F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den")),
-                          lambda a, x: F.struct((a["num"] * r + x).alias("num"),
-                                                (a["den"] * r + 1).alias("den")))
-        out[name] = F.try_divide(acc["num"], acc["den"])
-    return df.withColumns(out)
+    if not 0 < r < 1:
+        raise ValueError("span must be greater than 1")
+    halvings = -math.log2(r)  # of a weight, per row
+    rows = max(1, int(64 / halvings))  # of a block: within it, weights stay in the range of doubles
+    reach = 1 + math.ceil(2100 / (rows * halvings))  # in blocks: beyond it, any double decays to zero
+    parts = stored(df.select(F.struct(*keys).alias("series"), F.struct("*").alias("row"))
+                   .repartitionByRange("series", f"row.{order}").withColumn("part", F.spark_partition_id()), "series")
+    before = Window.partitionBy("series").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.groupBy("series", "part").count().select(
+        "series", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
+    # Rows equal in the order and in all values may change places without effect.
+    within = Window.partitionBy("series", "part").orderBy(f"row.{order}", *(f"row.{c}" for c in cols))
+    position = F.col("offset") + F.col("number") - 1
+    numbered = parts.withColumn("number", F.row_number().over(within)).join(offsets, ["series", "part"]).select(
+        "series", "row", F.floor(position / rows).alias("block"), (position % rows).alias("place"))
+
+    sums = {}  # name -> what each row adds to it
+    for i, column in enumerate(cols):
+        x = F.col(f"row.{column}").cast("double")
+        sums |= {f"num{i}": x, f"den{i}": F.when(x.isNotNull(), 1.0)}
+
+    def decay(n):
+        return F.pow(F.lit(r), n)
+
+    blocks = numbered.groupBy("series", "block").agg(
+        *(F.sum(x * decay(rows - 1 - F.col("place"))).alias(name) for name, x in sums.items()))
+    carried = blocks.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(reach)))).groupBy(
+        "series", (F.col("block") + F.col("ahead")).alias("block")).agg(
+        *(F.sum(F.col(name) * decay((F.col("ahead") - 1) * rows)).alias(name) for name in sums))
+    so_far = Window.partitionBy("series", "block").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    own = numbered.select("*", *(F.sum(x * decay(-F.col("place"))).over(so_far).alias(f"own_{name}")
+                                 for name, x in sums.items()))
+
+    def total(name):
+        return (F.coalesce(f"own_{name}", F.lit(0.0)) * decay(F.col("place"))
+                + F.coalesce(name, F.lit(0.0)) * decay(F.col("place") + 1))
+
+    return own.join(carried, ["series", "block"], "left").select(
+        "row.*", *(F.try_divide(total(f"num{i}"), total(f"den{i}")).alias(name) for i, name in enumerate(cols.values())))
 
 
 def latest_per_group(df: DataFrame, keys: Sequence[str], order: str,

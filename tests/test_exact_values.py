@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +25,26 @@ def test_moving_average_counts_the_whole_series(spark):
     assert out.filter("year = 59").first().y == pytest.approx(1e20 * 0.5 ** 59 / (2 - 0.5 ** 59))
 
 
+@pytest.mark.parametrize("span", [1.01, 3.0, 40.0])
+def test_moving_average_of_long_series_equals_one_running_sum(spark, span):
+    rng, r = random.Random(7), 1 - 2 / (span + 1)
+    rows, expected = [], {}
+    for name, length in (("long", 3000), (None, 130), ("one", 1)):
+        num = den = 0.0
+        for t in range(length):
+            x = None if rng.random() < 0.1 else rng.uniform(-5, 100)
+            num, den = num * r + (x or 0), den * r + (x is not None)
+            rows.append((name, t, x))
+            expected[name, t] = num / den if den else None
+    rng.shuffle(rows)
+    frame = spark.createDataFrame(rows, "k string, t int, x double").repartition(5)
+    out = activity.ewma(frame, ["k"], "t", {"x": "y"}, span).collect()
+    assert len(out) == len(expected)
+    for row in out:
+        want = expected[row.k, row.t]
+        assert row.y == (want if want is None else pytest.approx(want, rel=1e-9, abs=1e-9))
+
+
 def test_points_have_no_exponent_and_read_back(spark):
     row = spark.createDataFrame([(0.0005, -93.625), (-1e-5, 41.0)], "lon double, lat double").select(
         format_point("lon", "lat").alias("p"), point_lon(format_point("lon", "lat")).alias("lon")).collect()
