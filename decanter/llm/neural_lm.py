@@ -36,7 +36,7 @@ COMMON = 1 << 18
 DIMENSIONS = 16
 BATCH, NOISE = 2048, 32
 RATE = 0.1
-#: Texts that the common starting point of all tasks is learned from.
+#: About as many different texts, chosen by hash, give all tasks a common starting point.
 PILOT_TEXTS = 2000
 
 
@@ -212,7 +212,10 @@ def fit(texts: DataFrame, words: Vocabulary) -> bytes:
     """Model learned from all ``texts`` (one column). A pilot on a few gives the tasks a common
     start; each then learns from its share, and their models are averaged."""
     schema = "tokens long, model binary"
-    pilot = texts.limit(PILOT_TEXTS).repartition(1).sortWithinPartitions(F.xxhash64(texts.columns[0]), texts.columns[0])
+    text = texts.columns[0]
+    one_in = max(1, texts.count() // PILOT_TEXTS)
+    pilot = (texts.filter(F.pmod(F.xxhash64(text), F.lit(one_in)) == 0).distinct()
+             .repartition(1).sortWithinPartitions(F.xxhash64(text), text))
     start = pilot.mapInArrow(_train_task(words, None), schema).filter("tokens > 0").collect()
     if not start:
         return Model.start(words.shares).pack()

@@ -9,6 +9,8 @@ import re
 import zlib
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from decanter.llm import chat, neural_lm, quality
 
 
@@ -59,3 +61,13 @@ def test_digests_of_conversations(spark):
         assert (row.n_turns, row.turns_sha256) == (len(messages), hashlib.sha256(whole.encode()).hexdigest())
         assert (row.loss_chars, row.loss_sha256) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
         assert row.formatted_chars > len(loss)
+
+
+def test_the_pilot_does_not_depend_on_the_order_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(neural_lm, "PILOT_TEXTS", 20)
+    texts = spark.createDataFrame([(f"word{i % 7} and word{i % 5} again.",) for i in range(300)] + [(None,), ("",)], "text string")
+    words = neural_lm.vocabulary(texts.mapInArrow(neural_lm._count_task, "word long, form int, n long")
+                                 .groupBy("word").agg(F.first("form").alias("form"), F.sum("n").alias("n")))
+    one, other = (neural_lm.fit(rows.coalesce(1).sortWithinPartitions(F.col("text").desc()), words)
+                  for rows in (texts, texts.orderBy("text").repartition(5)))
+    assert one == other
