@@ -1,8 +1,8 @@
 """From located invoice lines to clean sales: typed dates, validity rules, one row per invoice line.
 
-The only shuffle is the one that brings the lines of an invoice line id
-together. Invoice line ids are close to unique, so it spreads evenly whatever
-the skew of stores, items or vendors.
+Invoice line ids are close to unique, so a first pass shuffles only their hashes and
+finds the few that repeat. Lines with an id of their own stay where they are; the others
+are shuffled whole, by id, which spreads evenly whatever the skew of stores, items or vendors.
 """
 
 from __future__ import annotations
@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from decanter.functions.dates import parse_date
 from decanter.functions.text import normalize_text
+from decanter.session import stored
 from decanter.sources.tables import CLEAN_COLUMNS, RAW_COLUMNS
 
 REJECT_REASONS = ("bad_amount", "missing_invoice", "bad_date", "missing_store", "duplicate")
 
+#: So many hashes of repeated ids are held by every task, in about 300 MB. With more of them, all lines are shuffled.
+MAX_REPEATED_IDS = 5_000_000
+
 
 def typed_lines(raw: DataFrame) -> DataFrame:
     """The raw layout with sale_date parsed to a date; every row kept."""
@@ -75,6 +79,21 @@ def dedupe_by_key(df: DataFrame, keys, order_by) -> DataFrame:
             .drop("_rn"))
 
 
+def split_repeated(lines: DataFrame) -> tuple[DataFrame | None, DataFrame]:
+    """Lines that have their invoice id to themselves, and all others.
+
+    Ids are told apart by their hash, so a few single lines may be among the others. The first
+    part is None if too many ids repeat to keep them apart.
+    """
+    repeated = stored(lines.groupBy(F.xxhash64("invoice_id").alias("_id")).agg(F.count(F.lit(1)).alias("_n"))
+                      .where(F.col("_n") > 1).select("_id"), "repeated-ids")
+    if repeated.count() > MAX_REPEATED_IDS:
+        return None, lines
+    same = F.xxhash64(lines["invoice_id"]) == repeated["_id"]
+    return (lines.join(F.broadcast(repeated), same, "left_anti"),
+            lines.join(F.broadcast(repeated), same, "left_semi"))
+
+
 def valid_lines(lines: DataFrame, *more: str) -> DataFrame:
     """Lines that pass every cleaning rule, in the clean layout, with ``more`` of their columns."""
     typed = lines.select(*_cleaned_columns(lines), *more)
@@ -85,7 +104,9 @@ def valid_lines(lines: DataFrame, *more: str) -> DataFrame:
 def clean_lines(located: DataFrame) -> DataFrame:
     """Clean sales: 22 columns, valid positive lines, city trimmed and lower case,
     unique on invoice_id (the smallest row per id, column by column, NULL last)."""
-    return dedupe_by_key(valid_lines(located), ["invoice_id"], survivor_order())
+    single, others = split_repeated(located)
+    kept = dedupe_by_key(valid_lines(others), ["invoice_id"], survivor_order())
+    return kept if single is None else valid_lines(single).unionByName(kept)
 
 
 def rejected_lines(located: DataFrame) -> DataFrame:
