@@ -22,6 +22,9 @@ from decanter.session import stored
 
 FOREST_TREES = 100
 FOREST_SEED = 42
+#: Equal training rows beyond this number are drawn together, as that many rows of greater weight.
+MAX_EQUAL_ROWS = 16
+WEIGHT = "_weight"
 
 
 def forest(label: str, num_trees: int = FOREST_TREES, seed: int = FOREST_SEED,
@@ -37,12 +40,25 @@ def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features")
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="skip").transform(df)
 
 
+def weigh_equal_rows(df: DataFrame, most: int = MAX_EQUAL_ROWS) -> DataFrame:
+    """Up to ``most`` of each set of equal rows, with a weight ``_weight`` that makes up for the others.
+
+    Every row counts in full. The number of rows follows the different values, which grow far
+    slower than sales, and trees still draw equal rows apart from each other.
+    """
+    copies = F.least("_n", F.lit(most))
+    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+            .select(*df.columns, (F.col("_n") / copies).alias(WEIGHT),
+                    F.explode(F.sequence(F.lit(1), copies.cast("int"))).alias("_copy")).drop("_copy"))
+
+
 def forest_importances(df: DataFrame, features: Sequence[str], label: str,
                        num_trees: int = FOREST_TREES, seed: int = FOREST_SEED) -> list[float]:
     """Impurity-based importances of a fitted forest, normalised to sum to 1."""
-    data = assemble_features(df.select(*features, F.col(label).cast("double").alias(label)),
-                             features)
-    model = forest(label, num_trees, seed).fit(data)
+    rows = weigh_equal_rows(df.select(*features, F.col(label).cast("double").alias(label)))
+    # So few rows would end up in one partition, though each is put through every tree.
+    rows = rows.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    model = forest(label, num_trees, seed).setWeightCol(WEIGHT).fit(assemble_features(rows, features))
     imp = [float(v) for v in model.featureImportances.toArray()]
     total = sum(imp)
     return [v / total for v in imp] if total > 0 else imp

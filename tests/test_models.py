@@ -40,3 +40,10 @@ def test_forecast_checks(spark, small_dir):
     assert r["n_months"] == n and r["n_test"] == math.ceil(0.2 * n - 1e-9)
     assert lo <= r["forecast_2024_12"] <= hi
     assert r["mse"] >= 0 and r["r2"] <= 1
+
+
+def test_equal_rows_are_weighed_and_none_is_lost(spark):
+    # Made-up rows: one value 100 times, one 3 times.
+    df = spark.range(103).select(F.when(F.col("id") < 100, 1.0).otherwise(2.0).alias("a"), F.lit(5.0).alias("y"))
+    rows = models.weigh_equal_rows(df, 16).groupBy("a").agg(F.count("*"), F.sum(models.WEIGHT)).collect()
+    assert sorted(map(tuple, rows)) == [(1.0, 16, 100.0), (2.0, 3, 3.0)]
