@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 
 from decanter.operators import cleaning
+from decanter.plans import preparation
+from decanter.sources.sinks import csv_sink
+from decanter.sources.tables import PUBLISHED_TITLES
 from tests.builders import raw_lines
 
 ROWS = [{"invoice_id": f"A{i}"} for i in range(50)] + [
@@ -25,3 +28,18 @@ def test_only_lines_with_repeated_ids_are_ranked(spark, monkeypatch, most):
     kept = {row["invoice_id"]: row["pack"] for row in cleaning.clean_lines(raw_lines(spark, ROWS)).collect()}
     assert kept == {f"A{i}": 6 if i == 1 else 12 for i in range(50)}
     assert len(ranked) == 52 if not most else sorted(ranked) == ["A1", "A1", "A2", "A2", "A3"]
+
+
+def test_an_imported_file_is_parsed_once(spark, tmp_path, monkeypatch):
+    plans, clean_lines = [], cleaning.clean_lines
+
+    def watched(located):
+        plans.append(located._jdf.queryExecution().executedPlan().toString())
+        return clean_lines(located)
+
+    monkeypatch.setattr(cleaning, "clean_lines", watched)
+    csv_sink(raw_lines(spark, ROWS).toDF(*PUBLISHED_TITLES), str(tmp_path / "csv"))
+    gazetteer = spark.createDataFrame([], "address_key string, lon double, lat double")
+    clean = preparation.import_published_csv(spark, str(tmp_path / "csv"), gazetteer, str(tmp_path))
+    assert clean.count() == 50
+    assert plans and "MapInArrow" not in plans[0]
