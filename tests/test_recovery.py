@@ -159,3 +159,22 @@ def test_studies_see_lines_that_arrive_later(spark, tmp_path):
     raw_lines(spark, NEWER).write.mode("append").parquet(f"{base}/invoice_lines.parquet")
     lines = {row.invoice_id: row.store_location for row in inputs.clean_sales(spark, base).collect()}
     assert len(lines) == 5 and lines["C1"] == "POINT (1 1)"
+
+
+def test_new_months_are_moved_into_the_table_not_written_again(spark, tmp_path, monkeypatch):
+    table, staged, apply = tmp_path / "clean", [], clean_table._apply
+
+    def files(folder):
+        return {path.name for path in folder.glob("lines/sale_month=*/*.parquet")}
+
+    def watched(spark, table_dir, staging):
+        staged.append(files(tmp_path / "clean" / os.path.basename(staging)))
+        apply(spark, table_dir, staging)
+
+    monkeypatch.setattr(clean_table, "_apply", watched)
+    clean_table.initialize(spark, str(table), raw_lines(spark, FIRST), None)
+    assert files(table) == staged[0] and len(staged[0]) >= 3
+    clean_table.merge(spark, str(table), raw_lines(spark, NEWER[2:]), None)  # February 2020 changes, March is new
+    assert len(files(table) & staged[1]) == len(list(table.glob("lines/sale_month=202003/*.parquet")))
+    assert _contents(spark, str(table))[0] == [(i, 12, place) for i, place in (
+        ("A1", "POINT (-93.6 41.6)"), ("B1", "POINT (-93.6 41.6)"), ("C1", "POINT (1 1)"), ("D1", "POINT (1 1)"))]
