@@ -8,6 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from decanter.operators import incremental
 from decanter.plans import clean_table, inputs
 from decanter.session import shared_work_dir
 from decanter.streaming import jobs
@@ -178,3 +179,11 @@ def test_new_months_are_moved_into_the_table_not_written_again(spark, tmp_path,
     assert len(files(table) & staged[1]) == len(list(table.glob("lines/sale_month=202003/*.parquet")))
     assert _contents(spark, str(table))[0] == [(i, 12, place) for i, place in (
         ("A1", "POINT (-93.6 41.6)"), ("B1", "POINT (-93.6 41.6)"), ("C1", "POINT (1 1)"), ("D1", "POINT (1 1)"))]
+
+
+def test_a_merge_takes_out_only_lines_whose_ids_return_or_whose_store_moves(spark):
+    state = incremental.build_state(raw_lines(spark, FIRST), None)
+    result = incremental.merge_extract(state, raw_lines(spark, NEWER), None)
+    assert sorted(row[0] for row in result.affected.collect()) == ["B1", "C1"]  # not the new ids B2 and D1
+    assert sorted(row[0] for row in result.apply(state).clean.select("invoice_id").collect()) == [
+        "A1", "B1", "B2", "C1", "D1"]
